@@ -111,9 +111,14 @@ TERMS_COL, COUNTS_COL, TFIDF_COL, FEATURES_COL = "terms", "tf", "tfidf", "featur
 
 def fit_feature_stages(train: DataFrame, stop_words: list[str], lemmas: dict[str, str],
                        text_col: str = "review", vocab_size: int = DEFAULT_VOCAB_SIZE) -> FeatureStages:
-    """Fit text rules, vocabulary and IDF on training rows; add L2 normalization."""
+    """Fit text rules, vocabulary and IDF on training rows; add L2 normalization.
+
+    When ``train`` already carries a ``terms`` column made by the same rules,
+    the text stage is not run again during fitting.
+    """
     cleaner = ReviewTermsTransformer.from_rules(stop_words, lemmas, text_col, TERMS_COL)
-    terms = cleaner.transform(train).select(TERMS_COL).persist()
+    source = train if TERMS_COL in train.columns else cleaner.transform(train)
+    terms = source.select(TERMS_COL).persist()
     try:
         vocabulary = fit_vocabulary(terms, TERMS_COL, vocab_size)
         words = vocabulary_list(vocabulary)
