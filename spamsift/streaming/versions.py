@@ -30,6 +30,21 @@ LANDING_SCHEMA = Ty.StructType([
 ])
 
 
+COUNT_SCHEMA = Ty.StructType([
+    Ty.StructField("day", Ty.DateType()),
+    Ty.StructField("label", Ty.StringType()),
+    Ty.StructField("n_versions", Ty.LongType()),
+    Ty.StructField("n_late", Ty.LongType()),
+])
+PREDICTION_SCHEMA = Ty.StructType([
+    Ty.StructField("path", Ty.StringType()),
+    Ty.StructField("modification_time", Ty.TimestampType()),
+    Ty.StructField("run_id", Ty.StringType()),
+    Ty.StructField("predicted_label", Ty.StringType()),
+    Ty.StructField("probability_fake", Ty.DoubleType()),
+])
+
+
 def read_landing_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the landing listing from Parquet files in ``folder`` matching ``file_pattern``."""
@@ -49,10 +64,22 @@ def batch_versions(batch: DataFrame) -> DataFrame:
     return with_review_classes(versions).withColumn("blank", ~has_text("review"))
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def _with_batch_id(schema: Ty.StructType) -> Ty.StructType:
+    return Ty.StructType([*schema.fields, Ty.StructField("batch_id", Ty.LongType())])
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: int, schema: Ty.StructType) -> DataFrame | None:
+    """Rows that batches before ``batch_id`` wrote to ``path`` (read with a declared schema)."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
+    return spark.read.schema(_with_batch_id(schema)).parquet(path).filter(F.col("batch_id") < batch_id)
+
+
+def read_state(spark: SparkSession, path: str, schema: Ty.StructType) -> DataFrame:
+    """All rows of a per-batch state table, empty when nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(_with_batch_id(schema)).parquet(path).drop("batch_id")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -61,16 +88,33 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+VERSION_SCHEMA = Ty.StructType([
+    Ty.StructField("path", Ty.StringType()),
+    Ty.StructField("modification_time", Ty.TimestampType()),
+    Ty.StructField("content", Ty.StringType()),
+    Ty.StructField("first_listed_at", Ty.TimestampType()),
+    Ty.StructField("review", Ty.StringType()),
+    Ty.StructField("reviewpolarity", Ty.StringType()),
+    Ty.StructField("source", Ty.StringType()),
+    Ty.StructField("label", Ty.StringType()),
+    Ty.StructField("blank", Ty.BooleanType()),
+])
+
+
 def new_versions(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """Versions of this batch not recorded by an earlier batch, appended to the seen table."""
+    """Versions of this batch not recorded by an earlier batch, appended to the seen table.
+
+    The result is persisted; call ``unpersist`` when the batch is done.
+    """
     spark = batch.sparkSession
-    versions = batch_versions(batch)
-    seen = _earlier(spark, seen_path, batch_id)
+    versions = batch_versions(batch).select(*VERSION_SCHEMA.fieldNames())
+    seen = _earlier(spark, seen_path, batch_id, VERSION_SCHEMA)
     if seen is not None:
         versions = versions.join(seen.select("path", "modification_time"), ["path", "modification_time"],
                                  "left_anti")
+    versions = versions.persist()
     _write_batch(versions, seen_path, batch_id)
-    return spark.read.parquet(seen_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    return versions
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -89,30 +133,32 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 def ingest_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: append each newly listed, non-blank review version once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_versions(batch, f"{state_dir}/versions", batch_id)
+        new_versions(batch, f"{state_dir}/versions", batch_id).unpersist()
     return handle
 
 
 def ingested_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
     """Final ingest table: one row per non-blank review-path version."""
-    versions = spark.read.parquet(f"{state_dir}/versions").filter(~F.col("blank"))
+    versions = read_state(spark, f"{state_dir}/versions", VERSION_SCHEMA).filter(~F.col("blank"))
     return versions.select("path", "modification_time", "review", "reviewpolarity", "source", "label")
 
 
 def daily_counts_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler: add this batch's new versions to running (day, label) counts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_versions(batch, f"{state_dir}/versions", batch_id).filter(~F.col("blank"))
+        versions = new_versions(batch, f"{state_dir}/versions", batch_id)
+        fresh = versions.filter(~F.col("blank"))
         late = F.col("first_listed_at") > F.col("modification_time") + F.expr("INTERVAL 24 HOURS")
         delta = fresh.groupBy(F.to_date("modification_time").alias("day"), "label").agg(
-            F.count(F.lit(1)).alias("n_versions"), F.sum(late.cast("int")).alias("n_late"))
+            F.count(F.lit(1)).cast("bigint").alias("n_versions"), F.sum(late.cast("int")).cast("bigint").alias("n_late"))
         _write_batch(delta, f"{state_dir}/counts", batch_id)
+        versions.unpersist()
     return handle
 
 
 def daily_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Running counts after the batches so far: one row per (day, label)."""
-    deltas = spark.read.parquet(f"{state_dir}/counts")
+    deltas = read_state(spark, f"{state_dir}/counts", COUNT_SCHEMA)
     return deltas.groupBy("day", "label").agg(F.sum("n_versions").cast("bigint").alias("n_versions"),
                                               F.sum("n_late").cast("bigint").alias("n_late"))
 
@@ -124,12 +170,13 @@ def scoring_handler(state_dir: str, score: Callable[[DataFrame], DataFrame]) ->
     them with run_id, predicted_label and probability_fake.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_versions(batch, f"{state_dir}/versions", batch_id).filter(~F.col("blank"))
+        versions = new_versions(batch, f"{state_dir}/versions", batch_id)
+        fresh = versions.filter(~F.col("blank"))
         scored = score(fresh.select("path", "modification_time", "review", "label"))
-        _write_batch(scored.select("path", "modification_time", "run_id", "predicted_label", "probability_fake"),
-                     f"{state_dir}/predictions", batch_id)
+        _write_batch(scored.select(*PREDICTION_SCHEMA.fieldNames()), f"{state_dir}/predictions", batch_id)
+        versions.unpersist()
     return handle
 
 
 def streamed_predictions(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/predictions").drop("batch_id")
+    return read_state(spark, f"{state_dir}/predictions", PREDICTION_SCHEMA)
