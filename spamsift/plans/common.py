@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from spamsift.functions.split import split_label
 from spamsift.operators.features import frequency_index
 from spamsift.operators.text_prep import TextRules
-from spamsift.session import read_table
+from spamsift.session import read_table, spread
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bronze_reviews")
+    """The bronze table, spread over the cores when it arrives in few partitions."""
+    return spread(read_table(spark, tables_dir, "bronze_reviews"))
 
 
 def review_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,3 +69,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def spread(df):
+    """Round-robin ``df`` over the session's parallelism when it has fewer partitions.
+
+    Large inputs (many files or row groups) already scan in parallel and are
+    returned unchanged, so this adds a shuffle only where a small table would
+    otherwise leave most cores idle through CPU-heavy text work.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
