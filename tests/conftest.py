@@ -38,6 +38,12 @@ def tables_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables_dir(data_root) -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture(scope="session")
 def small_tables_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
