@@ -95,10 +95,27 @@ def lemma_lookup(tokens: str | Column, lemmas: Mapping[str, str]) -> Column:
         return _col(tokens)
     forms = sorted(lemmas)
     table = F.map_from_arrays(string_array_literal(forms), string_array_literal([lemmas[f] for f in forms]))
-    return F.transform(_col(tokens), lambda t: F.coalesce(F.try_element_at(table, t), t))
+    # The hash-set test (INSET) keeps the map's linear key scan off the many
+    # tokens that are not dictionary forms.
+    return F.transform(_col(tokens), lambda t: F.when(t.isin(forms), F.try_element_at(table, t)).otherwise(t))
 
 
 def clean_terms(c: str | Column, stop_words: Iterable[str], lemmas: Mapping[str, str],
                 pattern: str = ASCII_CLEANUP_PATTERN) -> Column:
-    """The whole text preparation: tokens, stop words, normalization, lemmas."""
+    """The whole text preparation: tokens, stop words, normalization, lemmas.
+
+    Stop words are filtered first, so the costlier per-token normalization
+    and lookup only run on the tokens that remain.
+    """
     return lemma_lookup(normalize(drop_stop_words(tokenize(c), stop_words), pattern), lemmas)
+
+
+def explode_items(arr: str | Column, name: str) -> tuple[Column, Column]:
+    """A generator over the elements of a computed array, and the filter that drops its null rows.
+
+    ``explode_outer`` plus an explicit filter gives the same rows as
+    ``explode`` on arrays without null elements, but it keeps Spark from
+    inferring a ``size(arr) > 0`` filter and pushing it below the projection,
+    which would evaluate an expensive array expression (the text chain) twice.
+    """
+    return F.explode_outer(_col(arr)).alias(name), F.col(name).isNotNull()

@@ -15,6 +15,7 @@ from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spamsift.functions.text import explode_items
 from spamsift.operators.stages import ReviewTermsTransformer
 
 DEFAULT_VOCAB_SIZE = 10000
@@ -59,7 +60,8 @@ def fit_vocabulary(train_terms: DataFrame, terms_col: str = "terms",
     Counting is a map-side-combined aggregation per term, so a hot term never
     sends its occurrences to one task; the top-k is a bounded ordered take.
     """
-    counts = (train_terms.select(F.explode(terms_col).alias("term"))
+    gen, keep = explode_items(terms_col, "term")
+    counts = (train_terms.select(gen).filter(keep)
               .groupBy("term").agg(F.count(F.lit(1)).alias("count")))
     top = counts.orderBy(F.desc("count"), F.asc("term")).limit(size)
     w = Window.orderBy(F.desc("count"), F.asc("term"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spamsift.functions.text import explode_items
+
 # Largest number of runs scored in one pass (each review row is expanded
 # once per run); larger sets of runs should be scored in groups.
 MAX_RUNS_PER_PASS = 10000
@@ -50,39 +52,42 @@ def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
 
 
 def score_with_stored_models(docs: DataFrame, key: str, terms_col: str,
-                             fitted_models: DataFrame, model_terms: DataFrame) -> DataFrame:
-    """(run_id, key, margin, probability_1, prediction, predicted_label) for every run and document.
-
-    Plan: documents are hash-partitioned on ``key`` once. Term counts, the
-    (broadcast, size-checked) join with model terms, the per-run sums and the
-    final per-document regrouping all keep that partitioning, so no token or
-    per-term row is shuffled again. Every run appears for every document; a
-    document without vocabulary terms scores from the intercept alone.
+                             fitted_models: DataFrame, model_terms: DataFrame,
+                             carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """(run_id, key, carry..., margin, probability_1, prediction, predicted_label) for every run and document.
+
+    Plan: documents are hash-partitioned on ``key`` once (or keep a partitioning
+    on ``key`` they already have). Term counts, the left join with the
+    size-checked broadcast of model terms, the per-run sums and the regrouping
+    per document all reuse that partitioning, and every document flows
+    through one branch, so its upstream work runs once. Every run appears for
+    every document; a document without vocabulary terms scores from the
+    intercept alone. ``carry`` columns must depend on ``key`` only.
     """
     runs = _bounded_rows(fitted_models.select("run_id", "intercept", "labels"), MAX_RUNS_PER_PASS, "runs")
+    run_type = "array<struct<run_id:string,intercept:double,labels:array<string>>>"
     run_structs = F.array(*[F.struct(F.lit(r.run_id).alias("run_id"), F.lit(float(r.intercept)).alias("intercept"),
                                      F.array(*[F.lit(x) for x in (r.labels or [])]).cast("array<string>").alias("labels"))
-                            for r in runs]) if runs else F.array().cast(
-        "array<struct<run_id:string,intercept:double,labels:array<string>>>")
+                            for r in runs]).cast(run_type) if runs else F.array().cast(run_type)
     weights = distinct_model_terms(model_terms).select("run_id", "term", "idf", "coef")
     small = weights.limit(MAX_BROADCAST_TERMS + 1).count() <= MAX_BROADCAST_TERMS
     weights = F.broadcast(weights) if small else weights
 
-    docs_p = docs.select(key, terms_col).repartition(key)
-    tf = (docs_p.select(key, F.explode(terms_col).alias("term"))
-          .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+    keys = [key, *carry]
+    gen, _ = explode_items(terms_col, "term")
+    docs_p = docs.select(*keys, terms_col).repartition(key)
+    tf = docs_p.select(*keys, gen).groupBy(*keys, "term").agg(F.count("term").alias("tf"))
     value = F.col("tf") * F.col("idf")
-    per_run = tf.join(weights, "term").groupBy(key, "run_id").agg(
+    per_run = tf.join(weights, "term", "left").groupBy(*keys, "run_id").agg(
         F.sum(F.col("coef") * value).alias("dot"), F.sum(value * value).alias("sq"))
-    per_doc = per_run.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.struct("run_id", F.struct("dot", "sq")))).alias("_m"))
-    pairs = (docs_p.select(key).join(per_doc, key, "left")
-             .select(key, "_m", F.explode(run_structs).alias("_run")))
+    entry = F.when(F.col("run_id").isNotNull(), F.struct("run_id", F.struct("dot", "sq")))
+    per_doc = per_run.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
+    pairs = per_doc.select(*keys, "_m", F.explode(run_structs).alias("_run"))
     hit = F.try_element_at(F.col("_m"), F.col("_run.run_id"))
     dot = F.coalesce(hit["dot"], F.lit(0.0))
     norm = F.sqrt(F.coalesce(hit["sq"], F.lit(0.0)))
     margin = F.col("_run.intercept") + F.when(norm > 0, dot / norm).otherwise(F.lit(0.0))
-    scored = pairs.select(F.col("_run.run_id").alias("run_id"), key, margin.alias("margin"),
+    scored = pairs.select(F.col("_run.run_id").alias("run_id"), *keys, margin.alias("margin"),
                           F.col("_run.labels").alias("_labels"))
     scored = scored.withColumn("probability_1", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
     scored = scored.withColumn("prediction", F.when(F.col("probability_1") > 0.5, 1.0).otherwise(0.0))

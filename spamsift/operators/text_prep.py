@@ -151,10 +151,6 @@ class TextRules:
         return staged.drop("_tokens", "_clean", "_norm")
 
 
-def explode_terms(df: DataFrame, terms_col: str = "terms", out: str = "term") -> DataFrame:
-    return df.withColumn(out, F.explode(terms_col))
-
-
 def non_ascii(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.rlike("[^\\x00-\\x7F]")

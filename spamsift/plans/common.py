@@ -22,11 +22,12 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "review_files")
+    """The landing listing, spread over the cores when it arrives in few partitions."""
+    return spread(read_table(spark, tables_dir, "review_files"))
 
 
 def scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "scored_reviews")
+    return spread(read_table(spark, tables_dir, "scored_reviews"))
 
 
 def fitted_models(spark: SparkSession, tables_dir: str) -> DataFrame:

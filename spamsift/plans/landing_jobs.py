@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
@@ -50,13 +50,14 @@ def text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copied_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current review files whose trimmed text also appears under another path."""
-    reviews = corpus_ingest(spark, tables_dir).withColumn(
-        "text_md5", F.md5(F.encode(T.strip_white_space("review"), "UTF-8")))
-    groups = (reviews.groupBy("text_md5")
-              .agg(F.count(F.lit(1)).alias("n_paths"), F.min("path").alias("first_path"),
-                   (F.count_distinct("label") == 1).alias("same_label"))
-              .filter(F.col("n_paths") >= 2))
-    return reviews.join(groups, "text_md5").select("path", "text_md5", "n_paths", "first_path", "same_label")
+    reviews = corpus_ingest(spark, tables_dir).select(
+        "path", "label", F.md5(F.encode(T.strip_white_space("review"), "UTF-8")).alias("text_md5"))
+    # One pass: window aggregates per text digest instead of aggregating and joining back.
+    w = Window.partitionBy("text_md5")
+    out = reviews.select("path", "text_md5", F.count(F.lit(1)).over(w).alias("n_paths"),
+                         F.min("path").over(w).alias("first_path"),
+                         (F.size(F.collect_set("label").over(w)) == 1).alias("same_label"))
+    return out.filter(F.col("n_paths") >= 2)
 
 
 def _reviews_with_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,6 @@ def _reviews_with_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hotel_fold_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hotel: fold, review counts by label and polarity, and share of all reviews."""
     r = _reviews_with_place(spark, tables_dir)
-    total = r.count()
     per = r.groupBy("hotel").agg(
         F.min("fold").alias("fold"), F.count_distinct("fold").alias("n_folds"),
         F.count(F.lit(1)).alias("n_reviews"),
@@ -75,7 +75,7 @@ def hotel_fold_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                        ("reviewpolarity", "positive"), ("reviewpolarity", "negative")]])
     return per.select("hotel", "fold", F.col("n_folds").cast("bigint"), "n_reviews", "n_fake", "n_real",
                       "n_positive", "n_negative",
-                      (F.col("n_reviews") / F.lit(float(total) if total else None)).alias("share"))
+                      (F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy())).alias("share"))
 
 
 def fold_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ def streaming_review_scoring(spark: SparkSession, tables_dir: str, state_dir: st
     def score(rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_key", F.concat_ws("\u0001", "path", F.col("modification_time").cast("string")))
         with_terms = rules.terms(keyed, "_key", "review")
-        scored = score_with_latest_model(with_terms, "_key", runs, terms)
-        return keyed.join(scored, "_key").drop("_key")
+        scored = score_with_latest_model(with_terms, "_key", runs, terms, carry=["path", "modification_time"])
+        return scored.drop("_key")
 
     S.run_stream(_stream(spark, tables_dir), S.scoring_handler(state, score), f"{state}/_checkpoint")
     return S.streamed_predictions(spark, state)

@@ -64,7 +64,8 @@ def clean_review_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def non_ascii_token_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens with non-ASCII characters and what ASCII-only normalization leaves of them."""
-    tokens = _clean_tokens(spark, tables_dir).select("sno", F.explode("clean_tokens").alias("t"))
+    gen, keep = T.explode_items("clean_tokens", "t")
+    tokens = _clean_tokens(spark, tables_dir).select("sno", gen).filter(keep)
     lowered = tokens.filter(non_ascii("t")).select("sno", F.lower("t").alias("token"))
     per_review = lowered.groupBy("token", "sno").agg(F.count(F.lit(1)).alias("_n"))
     out = per_review.groupBy("token").agg(F.sum("_n").cast("bigint").alias("n_occurrences"),
@@ -78,7 +79,8 @@ def non_ascii_token_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _term_counts_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(label, term, n_occurrences, n_reviews), aggregated per review first."""
-    terms = bronze_terms(spark, tables_dir).select("sno", "label", F.explode("terms").alias("term"))
+    gen, keep = T.explode_items("terms", "term")
+    terms = bronze_terms(spark, tables_dir).select("sno", "label", gen).filter(keep)
     per_review = terms.groupBy("label", "term", "sno").agg(F.count(F.lit(1)).alias("_n"))
     return per_review.groupBy("label", "term").agg(
         F.sum("_n").cast("bigint").alias("n_occurrences"), F.count(F.lit(1)).cast("bigint").alias("n_reviews"))
@@ -94,8 +96,9 @@ def top_terms_by_label(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 
 def term_label_log_odds(spark: SparkSession, tables_dir: str, min_reviews: int = 5) -> DataFrame:
     """Smoothed log-odds of a term appearing in fake rather than real reviews."""
+    gen, keep = T.explode_items("terms", "term")
     terms = (bronze_terms(spark, tables_dir).filter(F.col("label").isin("fake", "real"))
-             .select("sno", "label", F.explode("terms").alias("term")))
+             .select("sno", "label", gen).filter(keep))
     per_review = terms.groupBy("term", "sno", "label").agg(F.count(F.lit(1)).alias("_n"))
     per_term = per_review.groupBy("term").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_reviews"),
@@ -121,5 +124,6 @@ def distinct_terms_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_terms_approx(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
     """Terms holding at least ``support`` of all occurrences, from mergeable summaries."""
-    terms = bronze_terms(spark, tables_dir).select(F.explode("terms").alias("term"))
+    gen, keep = T.explode_items("terms", "term")
+    terms = bronze_terms(spark, tables_dir).select(gen).filter(keep)
     return sketches.heavy_hitters(terms, "term", support)

@@ -24,22 +24,15 @@ def current_file_versions(files: DataFrame) -> DataFrame:
     distinct (modification_time, content) pairs and ``first_listed_at`` is the
     earliest listing of the path.
 
-    Plan: one hash shuffle on ``path``. The first aggregation collapses exact
-    repeats and re-listings per (path, modification_time, content); because the
-    input is already clustered by path, the second aggregation per path reuses
-    that partitioning and adds no exchange.
+    Plan: a single aggregation per path (one shuffle on ``path``). Versions
+    are told apart by (modification_time, MD5 of the content), so review texts
+    never become sort or grouping keys.
     """
-    per_version = (
-        files.repartition("path")
-        .groupBy("path", "modification_time", "content")
-        .agg(F.max(F.struct("listed_at", "length")).alias("latest"),
-             F.min("listed_at").alias("first_listed"))
-    )
-    per_path = per_version.groupBy("path").agg(
-        F.max(F.struct(F.col("modification_time"), F.col("latest.listed_at").alias("listed_at"),
-                       F.col("content"), F.col("latest.length").alias("length"))).alias("cur"),
-        F.count(F.lit(1)).alias("versions"),
-        F.min("first_listed").alias("first_listed_at"),
+    version = F.struct(F.col("modification_time"), F.md5(F.encode("content", "UTF-8")))
+    per_path = files.groupBy("path").agg(
+        F.max(F.struct("modification_time", "listed_at", "content", "length")).alias("cur"),
+        F.size(F.collect_set(version)).cast("bigint").alias("versions"),
+        F.min("listed_at").alias("first_listed_at"),
     )
     return per_path.select(
         "path", F.col("cur.content").alias("content"),
