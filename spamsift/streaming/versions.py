@@ -65,7 +65,10 @@ def batch_versions(batch: DataFrame) -> DataFrame:
 
 
 def _with_batch_id(schema: Ty.StructType) -> Ty.StructType:
-    return Ty.StructType([*schema.fields, Ty.StructField("batch_id", Ty.LongType())])
+    fields = [*schema.fields]
+    if schema is VERSION_SCHEMA:
+        fields.append(Ty.StructField("day", Ty.DateType()))
+    return Ty.StructType([*fields, Ty.StructField("batch_id", Ty.LongType())])
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: Ty.StructType) -> DataFrame | None:
@@ -79,13 +82,14 @@ def read_state(spark: SparkSession, path: str, schema: Ty.StructType) -> DataFra
     """All rows of a per-batch state table, empty when nothing was written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(_with_batch_id(schema)).parquet(path).drop("batch_id")
+    extra = ["batch_id", "day"] if schema is VERSION_SCHEMA else ["batch_id"]
+    return spark.read.schema(_with_batch_id(schema)).parquet(path).drop(*extra)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 VERSION_SCHEMA = Ty.StructType([
@@ -107,14 +111,30 @@ def new_versions(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     The result is persisted; call ``unpersist`` when the batch is done.
     """
     spark = batch.sparkSession
-    versions = batch_versions(batch).select(*VERSION_SCHEMA.fieldNames())
+    versions = batch_versions(batch).select(*VERSION_SCHEMA.fieldNames()).persist()
     seen = _earlier(spark, seen_path, batch_id, VERSION_SCHEMA)
     if seen is not None:
-        versions = versions.join(seen.select("path", "modification_time"), ["path", "modification_time"],
-                                 "left_anti")
-    versions = versions.persist()
-    _write_batch(versions, seen_path, batch_id)
-    return versions
+        # The seen table is partitioned by modification day; only the days this
+        # batch touches are read, so the check does not grow with the history.
+        days = _bounded_days(versions)
+        if days is not None:
+            seen = seen.filter(F.col("day").isin(days))
+        fresh = versions.join(seen.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
+    else:
+        fresh = versions
+    fresh = fresh.persist()
+    _write_batch(fresh.withColumn("day", F.to_date("modification_time")), seen_path, batch_id, ("day",))
+    versions.unpersist()
+    return fresh
+
+
+MAX_PRUNED_DAYS = 10000
+
+
+def _bounded_days(versions: DataFrame) -> list | None:
+    """Distinct modification days of a batch, or None when there are too many to list."""
+    rows = versions.select(F.to_date("modification_time").alias("d")).distinct().limit(MAX_PRUNED_DAYS + 1).collect()
+    return None if len(rows) > MAX_PRUNED_DAYS else [r.d for r in rows if r.d is not None]
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
