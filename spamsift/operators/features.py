@@ -44,13 +44,10 @@ def index_categoricals(train: DataFrame, columns: list[str]) -> DataFrame:
     return frequency_index(stacked, "value", "value_index", "n_train", "column_name")
 
 
-def one_hot(index_col: str, n_values: int) -> "F.Column":
-    """Dense one-hot array with the last category dropped (all zeros)."""
-    slots = max(n_values - 1, 0)
-    if slots == 0:
-        return F.array().cast("array<double>")
-    return F.array(*[F.when(F.col(index_col) == float(i), F.lit(1.0)).otherwise(F.lit(0.0))
-                     for i in range(slots)])
+def one_hot(index: "F.Column", n_values: "F.Column") -> "F.Column":
+    """Dense one-hot array of n_values - 1 slots; the last index gives all zeros."""
+    slots = F.array_repeat(F.lit(0.0), (n_values - 1).cast("int"))
+    return F.transform(slots, lambda x, i: F.when(i.cast("double") == index, F.lit(1.0)).otherwise(x))
 
 
 def fit_vocabulary(train_terms: DataFrame, terms_col: str = "terms",

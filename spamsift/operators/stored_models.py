@@ -27,12 +27,6 @@ def decode_index(labels: Column, index: Column) -> Column:
     return F.when(valid & labels.isNotNull(), F.try_element_at(labels, (index + 1).cast("int")))
 
 
-def position_of(labels: Column, value: str) -> Column:
-    """0-based position of ``value`` in ``labels``; null when absent."""
-    pos = F.array_position(labels, F.lit(value))
-    return F.when(pos > 0, (pos - 1).cast("double"))
-
-
 def latest_run(fitted_models: DataFrame) -> DataFrame:
     """The run with the latest fitted_at, ties to the greatest run_id (one row)."""
     w = Window.orderBy(F.desc("fitted_at"), F.desc("run_id"))

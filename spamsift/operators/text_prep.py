@@ -8,8 +8,6 @@ so nothing unbounded is collected to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,6 +153,3 @@ def non_ascii(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return col.rlike("[^\\x00-\\x7F]")
 
-
-def distinct_words(words: Iterable[str]) -> list[str]:
-    return sorted(set(words))

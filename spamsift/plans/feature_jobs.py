@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamsift.operators import features as V
-from spamsift.operators.features import frequency_index
 from spamsift.plans.common import bronze, bronze_terms, label_index, text_rules, training_rows, with_split
 from spamsift.session import new_work_dir
 
@@ -55,16 +54,10 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
                             .select(F.col("value").alias(c), F.col("value_index").alias(f"_{c}_i"),
                                     F.col("_k").alias(f"_{c}_k")))
         out = out.join(table, c)
-        out = out.withColumn(f"{c}_vec", _one_hot(F.col(f"_{c}_i"), F.col(f"_{c}_k")))
+        out = out.withColumn(f"{c}_vec", V.one_hot(F.col(f"_{c}_i"), F.col(f"_{c}_k")))
     return out.select("sno", *[f"{c}_vec" for c in CATEGORICAL_COLUMNS])
 
 
-def _one_hot(index: "F.Column", n_values: "F.Column") -> "F.Column":
-    """Dense one-hot array of n_values - 1 slots; the last index gives all zeros."""
-    slots = F.array_repeat(F.lit(0.0), (n_values - 1).cast("int"))
-    return F.transform(slots, lambda x, i: F.when(i.cast("double") == index, F.lit(1.0)).otherwise(x))
-
-
 def _train_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_split(bronze_terms(spark, tables_dir)).filter(F.col("split") == "train")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamsift.operators import stored_models as M
-from spamsift.operators.metrics import class_stats, confusion_cells, constant_prediction_f1, weighted_f1 as wf1
+from spamsift.operators.metrics import constant_prediction_f1, weighted_f1 as wf1
 from spamsift.plans.common import bronze, fitted_models, model_terms, scored_reviews
 from spamsift.session import new_work_dir, path_exists
 

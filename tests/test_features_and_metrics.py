@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from spamsift.operators import features as V
 from spamsift.operators.metrics import weighted_f1
-from spamsift.plans.feature_jobs import _one_hot
 
 
 def _term_docs(spark):
@@ -49,7 +48,7 @@ def test_frequency_index_and_one_hot(spark):
     df = spark.createDataFrame([("y",), ("x",), ("z",), ("z",)], "v string")
     idx = V.frequency_index(df, "v", "i", "n")
     assert {r.v: r.i for r in idx.collect()} == {"z": 0.0, "x": 1.0, "y": 2.0}
-    coded = df.join(idx, "v").select("v", _one_hot(F.col("i"), F.lit(3)).alias("vec"))
+    coded = df.join(idx, "v").select("v", V.one_hot(F.col("i"), F.lit(3)).alias("vec"))
     assert {r.v: r.vec for r in coded.collect()} == {"z": [1.0, 0.0], "x": [0.0, 1.0], "y": [0.0, 0.0]}
 
 

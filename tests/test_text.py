@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
 from spamsift.operators import text_prep as TP
