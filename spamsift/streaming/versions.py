@@ -67,7 +67,7 @@ def batch_versions(batch: DataFrame) -> DataFrame:
 def _with_batch_id(schema: Ty.StructType) -> Ty.StructType:
     fields = [*schema.fields]
     if schema is VERSION_SCHEMA:
-        fields.append(Ty.StructField("day", Ty.DateType()))
+        fields.append(Ty.StructField("month", Ty.StringType()))
     return Ty.StructType([*fields, Ty.StructField("batch_id", Ty.LongType())])
 
 
@@ -82,7 +82,7 @@ def read_state(spark: SparkSession, path: str, schema: Ty.StructType) -> DataFra
     """All rows of a per-batch state table, empty when nothing was written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    extra = ["batch_id", "day"] if schema is VERSION_SCHEMA else ["batch_id"]
+    extra = ["batch_id", "month"] if schema is VERSION_SCHEMA else ["batch_id"]
     return spark.read.schema(_with_batch_id(schema)).parquet(path).drop(*extra)
 
 
@@ -114,27 +114,32 @@ def new_versions(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     versions = batch_versions(batch).select(*VERSION_SCHEMA.fieldNames()).persist()
     seen = _earlier(spark, seen_path, batch_id, VERSION_SCHEMA)
     if seen is not None:
-        # The seen table is partitioned by modification day; only the days this
-        # batch touches are read, so the check does not grow with the history.
-        days = _bounded_days(versions)
-        if days is not None:
-            seen = seen.filter(F.col("day").isin(days))
+        # The seen table is partitioned by modification month; only the months
+        # this batch touches are read, so the check does not grow with history.
+        months = _bounded_months(versions)
+        if months is not None:
+            seen = seen.filter(F.col("month").isin(months))
         fresh = versions.join(seen.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
     else:
         fresh = versions
     fresh = fresh.persist()
-    _write_batch(fresh.withColumn("day", F.to_date("modification_time")), seen_path, batch_id, ("day",))
+    by_month = fresh.withColumn("month", _month("modification_time")).repartition("month")
+    _write_batch(by_month, seen_path, batch_id, ("month",))
     versions.unpersist()
     return fresh
 
 
-MAX_PRUNED_DAYS = 10000
+MAX_PRUNED_MONTHS = 10000
 
 
-def _bounded_days(versions: DataFrame) -> list | None:
-    """Distinct modification days of a batch, or None when there are too many to list."""
-    rows = versions.select(F.to_date("modification_time").alias("d")).distinct().limit(MAX_PRUNED_DAYS + 1).collect()
-    return None if len(rows) > MAX_PRUNED_DAYS else [r.d for r in rows if r.d is not None]
+def _month(ts: str) -> "F.Column":
+    return F.date_format(ts, "yyyy-MM")
+
+
+def _bounded_months(versions: DataFrame) -> list | None:
+    """Distinct modification months of a batch, or None when there are too many to list."""
+    rows = versions.select(_month("modification_time").alias("m")).distinct().limit(MAX_PRUNED_MONTHS + 1).collect()
+    return None if len(rows) > MAX_PRUNED_MONTHS else [r.m for r in rows if r.m is not None]
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
