@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spamsift.functions.split import split_label
 from spamsift.operators.features import frequency_index
+from spamsift.operators.sampling import train_test_frames
 from spamsift.operators.text_prep import TextRules
 from spamsift.session import read_table, spread
 
@@ -48,7 +49,7 @@ def with_split(df: DataFrame, id_col: str = "sno") -> DataFrame:
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_split(bronze(spark, tables_dir)).filter(F.col("split") == "train")
+    return train_test_frames(bronze(spark, tables_dir))[0]
 
 
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,3 +43,16 @@ def test_hash_split_matches_md5_rule(spark):
         assert got[i] == ("train" if h < 8000 else "test")
     share = sum(v == "train" for v in got.values()) / len(got)
     assert 0.7 < share < 0.9
+
+
+def test_train_test_frames_are_disjoint_and_complete(spark):
+    from spamsift.operators.sampling import train_test_frames
+
+    df = spark.createDataFrame([(i,) for i in range(1, 2001)], "sno long")
+    for method in ("hash", "random"):
+        train, test = train_test_frames(df, method=method)
+        a, b = {r.sno for r in train.collect()}, {r.sno for r in test.collect()}
+        assert not a & b and a | b == set(range(1, 2001))
+        assert 0.75 < len(a) / 2000 < 0.85
+    again, _ = train_test_frames(df.repartition(5))
+    assert {r.sno for r in again.collect()} == {r.sno for r in train_test_frames(df)[0].collect()}
