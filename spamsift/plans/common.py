@@ -8,7 +8,6 @@ vocabularies and label orders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spamsift.functions.split import split_label
 from spamsift.operators.features import frequency_index
