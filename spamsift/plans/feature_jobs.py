@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spamsift.functions.text import explode_items
 from spamsift.operators import features as V
 from spamsift.plans.common import bronze, bronze_terms, label_index, text_rules, training_rows, with_split
 from spamsift.session import new_work_dir
@@ -116,3 +117,20 @@ def fit_feature_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _weighted_entries(loaded, stages.vocabulary, with_split(bronze(spark, tables_dir)),
                             V.FEATURES_COL, "weight", ["sno", "split"])
     return out.select("sno", "split", "term", "term_index", "weight")
+
+
+def vocabulary_coverage(spark: SparkSession, tables_dir: str, size: int = V.DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """Share of term occurrences the training vocabulary covers, per split and label.
+
+    A low test coverage means held-out reviews use many words the model never
+    saw, a sign that the vocabulary cap is too small or the text rules too
+    loose. The vocabulary is capped, so it is broadcast to the term join.
+    """
+    terms = with_split(bronze_terms(spark, tables_dir))
+    vocab = V.fit_vocabulary(terms.filter(F.col("split") == "train"), "terms", size)
+    gen, keep = explode_items("terms", "term")
+    occ = terms.select("split", "label", gen).filter(keep)
+    hits = occ.join(F.broadcast(vocab.select("term", F.lit(True).alias("_in"))), "term", "left")
+    out = hits.groupBy("split", "label").agg(
+        F.count(F.lit(1)).alias("n_terms"), F.count("_in").alias("n_in_vocabulary"))
+    return out.withColumn("coverage", F.col("n_in_vocabulary") / F.col("n_terms"))

@@ -62,6 +62,12 @@ L2_NORMALIZE_SQL = f"WITH {_VOCAB_CTES} SELECT sno, term, term_index, weight FRO
 FIT_FEATURE_STAGES_SQL = f"""WITH {_VOCAB_CTES}
 SELECT sno, {split_of('sno')} AS split, term, term_index, weight FROM unit"""
 
+VOCABULARY_COVERAGE_SQL = f"""WITH {_VOCAB_CTES},
+occ AS (SELECT {split_of('t.sno')} AS split, b.label, unnest(t.terms) AS term
+        FROM terms t JOIN bronze_reviews b USING (sno))
+SELECT split, label, count(*) AS n_terms, count(v.term) AS n_in_vocabulary, count(v.term) / count(*) AS coverage
+FROM occ LEFT JOIN vocab v USING (term) GROUP BY ALL"""
+
 SQL = {
     "index_labels": INDEX_LABELS_SQL,
     "model_input": MODEL_INPUT_SQL,
@@ -73,4 +79,5 @@ SQL = {
     "tf_idf": TF_IDF_SQL,
     "l2_normalize": L2_NORMALIZE_SQL,
     "fit_feature_stages": FIT_FEATURE_STAGES_SQL,
+    "vocabulary_coverage": VOCABULARY_COVERAGE_SQL,
 }
