@@ -119,3 +119,15 @@ def explode_items(arr: str | Column, name: str) -> tuple[Column, Column]:
     which would evaluate an expensive array expression (the text chain) twice.
     """
     return F.explode_outer(_col(arr)).alias(name), F.col(name).isNotNull()
+
+
+def occurrences(arr: str | Column) -> Column:
+    """The array's elements, sorted, each with ``first`` true on its first occurrence.
+
+    Exploding this and aggregating ``count(*)`` and ``sum(first)`` per element
+    gives occurrences and the number of rows containing it in one map-side
+    combined aggregation, with no per-row shuffle (sorting is within the row).
+    """
+    ordered = F.array_sort(_col(arr))
+    return F.transform(ordered, lambda x, i: F.struct(
+        x.alias("term"), F.when(i == 0, F.lit(True)).otherwise(x != F.get(ordered, i - 1)).alias("first")))

@@ -50,14 +50,16 @@ def text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def copied_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current review files whose trimmed text also appears under another path."""
+    # Only (path, label, digest) is kept, once; the per-digest aggregation is
+    # map-side combined, and joining back lets adaptive execution split a
+    # text that very many files share.
     reviews = corpus_ingest(spark, tables_dir).select(
-        "path", "label", F.md5(F.encode(T.strip_white_space("review"), "UTF-8")).alias("text_md5"))
-    # One pass: window aggregates per text digest instead of aggregating and joining back.
-    w = Window.partitionBy("text_md5")
-    out = reviews.select("path", "text_md5", F.count(F.lit(1)).over(w).alias("n_paths"),
-                         F.min("path").over(w).alias("first_path"),
-                         (F.size(F.collect_set("label").over(w)) == 1).alias("same_label"))
-    return out.filter(F.col("n_paths") >= 2)
+        "path", "label", F.md5(F.encode(T.strip_white_space("review"), "UTF-8")).alias("text_md5")).persist()
+    groups = (reviews.groupBy("text_md5")
+              .agg(F.count(F.lit(1)).alias("n_paths"), F.min("path").alias("first_path"),
+                   (F.size(F.collect_set("label")) == 1).alias("same_label"))
+              .filter(F.col("n_paths") >= 2))
+    return reviews.join(groups, "text_md5").select("path", "text_md5", "n_paths", "first_path", "same_label")
 
 
 def _reviews_with_place(spark: SparkSession, tables_dir: str) -> DataFrame:

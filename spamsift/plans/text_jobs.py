@@ -64,12 +64,12 @@ def clean_review_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def non_ascii_token_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens with non-ASCII characters and what ASCII-only normalization leaves of them."""
-    gen, keep = T.explode_items("clean_tokens", "t")
-    tokens = _clean_tokens(spark, tables_dir).select("sno", gen).filter(keep)
-    lowered = tokens.filter(non_ascii("t")).select("sno", F.lower("t").alias("token"))
-    per_review = lowered.groupBy("token", "sno").agg(F.count(F.lit(1)).alias("_n"))
-    out = per_review.groupBy("token").agg(F.sum("_n").cast("bigint").alias("n_occurrences"),
-                                          F.count(F.lit(1)).cast("bigint").alias("n_reviews"))
+    lowered = F.transform(F.filter("clean_tokens", non_ascii), F.lower)
+    gen, keep = T.explode_items(T.occurrences(lowered), "o")
+    tokens = _clean_tokens(spark, tables_dir).select(gen).filter(keep)
+    out = tokens.groupBy(F.col("o.term").alias("token")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_occurrences"),
+        F.sum(F.col("o.first").cast("int")).cast("bigint").alias("n_reviews"))
     return out.select(
         "token",
         F.regexp_replace("token", F.lit(T.ASCII_CLEANUP_PATTERN), F.lit("")).alias("ascii_form"),
@@ -78,12 +78,12 @@ def non_ascii_token_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _term_counts_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(label, term, n_occurrences, n_reviews), aggregated per review first."""
-    gen, keep = T.explode_items("terms", "term")
-    terms = bronze_terms(spark, tables_dir).select("sno", "label", gen).filter(keep)
-    per_review = terms.groupBy("label", "term", "sno").agg(F.count(F.lit(1)).alias("_n"))
-    return per_review.groupBy("label", "term").agg(
-        F.sum("_n").cast("bigint").alias("n_occurrences"), F.count(F.lit(1)).cast("bigint").alias("n_reviews"))
+    """(label, term, n_occurrences, n_reviews) in one aggregation per (label, term)."""
+    gen, keep = T.explode_items(T.occurrences("terms"), "o")
+    terms = bronze_terms(spark, tables_dir).select("label", gen).filter(keep)
+    return terms.groupBy("label", F.col("o.term").alias("term")).agg(
+        F.count(F.lit(1)).alias("n_occurrences"),
+        F.sum(F.col("o.first").cast("int")).cast("bigint").alias("n_reviews"))
 
 
 def top_terms_by_label(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -96,21 +96,22 @@ def top_terms_by_label(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 
 def term_label_log_odds(spark: SparkSession, tables_dir: str, min_reviews: int = 5) -> DataFrame:
     """Smoothed log-odds of a term appearing in fake rather than real reviews."""
-    gen, keep = T.explode_items("terms", "term")
+    gen, keep = T.explode_items(T.occurrences("terms"), "o")
     terms = (bronze_terms(spark, tables_dir).filter(F.col("label").isin("fake", "real"))
-             .select("sno", "label", gen).filter(keep))
-    per_review = terms.groupBy("term", "sno", "label").agg(F.count(F.lit(1)).alias("_n"))
-    per_term = per_review.groupBy("term").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_reviews"),
-        F.sum(F.when(F.col("label") == "fake", F.col("_n")).otherwise(0)).cast("bigint").alias("count_fake"),
-        F.sum(F.when(F.col("label") == "real", F.col("_n")).otherwise(0)).cast("bigint").alias("count_real"))
-    whole = Window.partitionBy()
-    with_totals = per_term.select(
-        "*", F.count(F.lit(1)).over(whole).alias("_v"),
-        F.sum("count_fake").over(whole).alias("_tf"), F.sum("count_real").over(whole).alias("_tr"))
-    log_odds = (F.log((F.col("count_fake") + 1) / (F.col("_tf") + F.col("_v")))
-                - F.log((F.col("count_real") + 1) / (F.col("_tr") + F.col("_v"))))
-    return (with_totals.filter(F.col("n_reviews") >= min_reviews)
+             .select("label", gen).filter(keep))
+    per_term = terms.groupBy(F.col("o.term").alias("term")).agg(
+        F.sum(F.col("o.first").cast("int")).cast("bigint").alias("n_reviews"),
+        F.sum((F.col("label") == "fake").cast("int")).cast("bigint").alias("count_fake"),
+        F.sum((F.col("label") == "real").cast("int")).cast("bigint").alias("count_real"))
+    # The three totals are one aggregated row; the per-term table is kept so
+    # it is computed once for the totals and once for the output rows.
+    per_term = per_term.persist()
+    totals = per_term.agg(F.count(F.lit(1)).alias("v"), F.sum("count_fake").alias("tf"),
+                          F.sum("count_real").alias("tr")).first()
+    v, t_fake, t_real = totals.v or 0, totals.tf or 0, totals.tr or 0
+    log_odds = (F.log((F.col("count_fake") + 1) / F.lit(float(t_fake + v)))
+                - F.log((F.col("count_real") + 1) / F.lit(float(t_real + v))))
+    return (per_term.filter(F.col("n_reviews") >= min_reviews)
             .select("term", "n_reviews", "count_fake", "count_real", log_odds.alias("log_odds")))
 
 
