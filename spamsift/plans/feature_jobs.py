@@ -73,10 +73,26 @@ def _fitted(spark: SparkSession, tables_dir: str) -> V.FeatureStages:
     return V.fit_feature_stages(training_rows(spark, tables_dir), rules.stop_words, rules.lemmas)
 
 
+def _fitted_on_terms(spark: SparkSession, tables_dir: str) -> tuple[V.FeatureStages, DataFrame]:
+    """Feature stages fitted on training rows, and every row with its terms.
+
+    Terms are computed once for all rows and kept, so fitting (training rows)
+    and applying (all rows) do not run the text chain twice.
+    """
+    rules = text_rules(spark, tables_dir)
+    terms = with_split(bronze_terms(spark, tables_dir)).select("sno", "split", "review", "terms").persist()
+    stages = V.fit_feature_stages(terms.filter(F.col("split") == "train"), rules.stop_words, rules.lemmas)
+    return stages, terms
+
+
+def _after_text(stages: V.FeatureStages) -> PipelineModel:
+    return PipelineModel(stages=stages.model.stages[1:])
+
+
 def count_vectorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long form of count vectors over the vocabulary, for both splits."""
-    stages = _fitted(spark, tables_dir)
-    vectors = stages.model.stages[1].transform(stages.model.stages[0].transform(bronze(spark, tables_dir)))
+    stages, terms = _fitted_on_terms(spark, tables_dir)
+    vectors = stages.model.stages[1].transform(terms)
     entries = V.vector_entries(vectors, ["sno"], V.COUNTS_COL, "tf")
     return V.attach_terms(entries, stages.vocabulary).select(
         "sno", "term", "term_index", F.col("tf").cast("bigint").alias("tf"))
@@ -96,15 +112,15 @@ def _weighted_entries(stages_model: PipelineModel, vocabulary: DataFrame, df: Da
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nonzero tf x idf entries of every review."""
-    stages = _fitted(spark, tables_dir)
-    out = _weighted_entries(stages.model, stages.vocabulary, bronze(spark, tables_dir), V.TFIDF_COL, "value", ["sno"])
+    stages, terms = _fitted_on_terms(spark, tables_dir)
+    out = _weighted_entries(_after_text(stages), stages.vocabulary, terms, V.TFIDF_COL, "value", ["sno"])
     return out.select("sno", "term", "term_index", "value")
 
 
 def l2_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF entries scaled to unit Euclidean length per review."""
-    stages = _fitted(spark, tables_dir)
-    out = _weighted_entries(stages.model, stages.vocabulary, bronze(spark, tables_dir), V.FEATURES_COL, "weight", ["sno"])
+    stages, terms = _fitted_on_terms(spark, tables_dir)
+    out = _weighted_entries(_after_text(stages), stages.vocabulary, terms, V.FEATURES_COL, "weight", ["sno"])
     return out.select("sno", "term", "term_index", "weight")
 
 

@@ -90,6 +90,8 @@ def test_inline_and_join_paths_agree(spark, monkeypatch):
 
 
 def test_white_space_helpers(spark):
+    # The last value is made up for the test: it ends in a zero-width space,
+    # which is not white space.
     df = spark.createDataFrame([("a ",), (" a",), ("a\n",), ("a",), ("a​",)], "t string")
     rows = df.select(T.ends_with_white_space("t").alias("e"), T.starts_with_white_space("t").alias("s"),
                      T.strip_white_space("t").alias("x")).collect()
