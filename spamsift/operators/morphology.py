@@ -1,0 +1,48 @@
+"""An English lemma dictionary derived from the corpus itself.
+
+Candidate base forms come from WordNet's suffix-detachment rules (the rules
+its ``morphy`` lookup applies before consulting the dictionary). A candidate
+is accepted only if it occurs as a token in the same corpus, which plays the
+role of the dictionary; the first accepted rule in the list below wins. The
+result is an ordinary (form, lemma) table, applied with the lemma operator.
+
+Everything is a Spark job over distinct tokens: one aggregation to build the
+vocabulary, a generate-and-join to test candidates, one aggregation to pick.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spamsift.functions.text import explode_items
+
+# WordNet morphy detachment rules as (suffix, replacement), nouns, then verbs,
+# then adjectives, in the order WordNet lists them.
+DETACHMENT_RULES = [
+    ("s", ""), ("ses", "s"), ("xes", "x"), ("zes", "z"), ("ches", "ch"), ("shes", "sh"), ("men", "man"),
+    ("ies", "y"),
+    ("s", ""), ("ies", "y"), ("es", "e"), ("es", ""), ("ed", "e"), ("ed", ""), ("ing", "e"), ("ing", ""),
+    ("er", ""), ("est", ""), ("er", "e"), ("est", "e"),
+]
+
+MIN_LEMMA_LENGTH = 2
+
+
+def corpus_lemma_dictionary(token_arrays: DataFrame, tokens_col: str) -> DataFrame:
+    """(form, lemma) for every corpus token with a rule-made base form that also occurs in the corpus."""
+    gen, keep = explode_items(tokens_col, "token")
+    vocab = token_arrays.select(gen).filter(keep).groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
+    rules = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(s).alias("suffix"), F.lit(r).alias("repl"))
+                      for i, (s, r) in enumerate(DETACHMENT_RULES)])
+    token, suffix = F.col("token"), F.col("rule.suffix")
+    applicable = F.endswith(token, suffix) & (F.length(token) > F.length(suffix))
+    base = F.concat(F.expr("substring(token, 1, length(token) - length(rule.suffix))"), F.col("rule.repl"))
+    candidates = (vocab.select("token", F.explode(rules).alias("rule"))
+                  .filter(applicable)
+                  .select(F.col("token").alias("form"), base.alias("lemma"), F.col("rule.rank").alias("rank"))
+                  .filter((F.length("lemma") >= MIN_LEMMA_LENGTH) & (F.col("lemma") != F.col("form"))))
+    known = vocab.select(F.col("token").alias("lemma"))
+    accepted = candidates.join(known, "lemma", "left_semi")
+    best = accepted.groupBy("form").agg(F.min(F.struct("rank", "lemma")).alias("b"))
+    return best.select("form", F.col("b.lemma").alias("lemma"))

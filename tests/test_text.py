@@ -104,3 +104,16 @@ def test_text_chain_has_no_python_evaluation(spark):
     df = _docs(spark).withColumn("terms", T.clean_terms("review", EN_STOP, {"ran": "run"}))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_corpus_lemma_dictionary_uses_rules_and_vocabulary(spark):
+    from spamsift.operators.morphology import corpus_lemma_dictionary
+
+    # Invented token lists: base forms occur somewhere in the corpus.
+    rows = [(["beds", "boxes", "studies", "walked"],), (["bed", "box", "study", "walk", "running"],),
+            (["churches", "church", "bigger", "big", "bigg"],)]
+    df = spark.createDataFrame(rows, "t array<string>")
+    got = {r.form: r.lemma for r in corpus_lemma_dictionary(df, "t").collect()}
+    assert got["beds"] == "bed" and got["boxes"] == "box" and got["studies"] == "study"
+    assert got["walked"] == "walk" and got["churches"] == "church" and got["bigger"] == "bigg"
+    assert "running" not in got and "bed" not in got
