@@ -1,6 +1,6 @@
 """SQL fragments shared by the DuckDB reference queries of the jobs.
 
-The reference queries restate what each job returns in plain SQL over the
+These DuckDB statements restate what each job returns in plain SQL over the
 tables (registered as views under their names); tests compare the Spark jobs
 with them. Regular expressions use RE2 syntax.
 """
