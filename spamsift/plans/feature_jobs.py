@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spamsift.functions.text import explode_items
 from spamsift.operators import features as V
 from spamsift.plans.common import bronze, bronze_terms, label_index, text_rules, training_rows, with_split
-from spamsift.session import new_work_dir
+from spamsift.session import bounded_broadcast, new_work_dir
 
 CATEGORICAL_COLUMNS = ["reviewpolarity", "source"]
 
@@ -32,9 +32,9 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text joined to its indexed label and split; rows without a label index are dropped."""
     b = with_split(bronze(spark, tables_dir))
     texts = b.select("sno", "split", "review")
-    # The label index has one row per label value, so it is tiny.
-    labels = b.select("sno", "label").join(F.broadcast(label_index(spark, tables_dir)
-                                                       .select("label", "label_index")), "label")
+    # The label index has one row per label value; broadcast when small.
+    labels = b.select("sno", "label").join(
+        bounded_broadcast(label_index(spark, tables_dir).select("label", "label_index")), "label")
     return attach_labels(texts, labels).select("sno", "split", "review", "label", "label_index")
 
 
@@ -50,10 +50,10 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     idx = idx.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("column_name")))
     out = bronze(spark, tables_dir).select("sno", *CATEGORICAL_COLUMNS)
     for c in CATEGORICAL_COLUMNS:
-        # One row per distinct category value: small enough to broadcast.
-        table = F.broadcast(idx.filter(F.col("column_name") == c)
-                            .select(F.col("value").alias(c), F.col("value_index").alias(f"_{c}_i"),
-                                    F.col("_k").alias(f"_{c}_k")))
+        # One row per distinct category value; broadcast when small.
+        table = bounded_broadcast(idx.filter(F.col("column_name") == c)
+                                  .select(F.col("value").alias(c), F.col("value_index").alias(f"_{c}_i"),
+                                          F.col("_k").alias(f"_{c}_k")))
         out = out.join(table, c)
         out = out.withColumn(f"{c}_vec", V.one_hot(F.col(f"_{c}_i"), F.col(f"_{c}_k")))
     return out.select("sno", *[f"{c}_vec" for c in CATEGORICAL_COLUMNS])

@@ -82,3 +82,16 @@ def spread(df):
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def bounded_broadcast(df, max_rows: int = 100_000):
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check is one small job (a limited count). Above the bound the join is
+    left to the planner, which picks a shuffle join or, with adaptive
+    execution, a broadcast from runtime sizes.
+    """
+    from pyspark.sql import functions as F
+
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
