@@ -58,8 +58,9 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_class = per_text.groupBy(*CLASS_KEYS).agg(
         F.sum("_n").cast("bigint").alias("n_reviews"),
         F.count("_h").cast("bigint").alias("n_distinct_texts"))
-    total = F.sum("n_reviews").over(Window.partitionBy())
-    return per_class.withColumn("share", F.col("n_reviews") / total)
+    per_class = per_class.persist()
+    total = per_class.agg(F.sum("n_reviews")).first()[0]
+    return per_class.withColumn("share", F.col("n_reviews") / F.lit(float(total) if total else None))
 
 
 def trailing_space_leak(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
@@ -75,9 +75,11 @@ def hotel_fold_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.sum((F.col(c) == v).cast("int")).cast("bigint").alias(f"n_{v}")
           for c, v in [("label", "fake"), ("label", "real"),
                        ("reviewpolarity", "positive"), ("reviewpolarity", "negative")]])
+    per = per.persist()
+    total = per.agg(F.sum("n_reviews")).first()[0]
     return per.select("hotel", "fold", F.col("n_folds").cast("bigint"), "n_reviews", "n_fake", "n_real",
                       "n_positive", "n_negative",
-                      (F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy())).alias("share"))
+                      (F.col("n_reviews") / F.lit(float(total) if total else None)).alias("share"))
 
 
 def fold_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
