@@ -168,6 +168,8 @@ def review_upsert_by_path(spark: SparkSession, tables_dir: str, batches: int = 4
     bounds = files.select(F.percentile_approx(F.unix_micros("listed_at"),
                                               [i / batches for i in range(1, batches)], 1000)).first()[0]
     edges = [None, *sorted(set(bounds or [])), None]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prefix = f"review_upsert_{uuid.uuid4().hex[:8]}"
     state = None
     for i in range(len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
@@ -177,6 +179,5 @@ def review_upsert_by_path(spark: SparkSession, tables_dir: str, batches: int = 4
         if hi is not None:
             cond = cond & (F.unix_micros("listed_at") <= hi)
         merged = U.merge_state(state, files.filter(cond))
-        merged.write.parquet(f"{work}/state_{i}")
-        state = spark.read.parquet(f"{work}/state_{i}")
+        state = U.save_state(merged, f"{prefix}_{i}", f"{work}/state_{i}", buckets)
     return U.current_reviews(state)

@@ -2,7 +2,8 @@
 
 Without a transactional table format the merge is copy-on-write: each batch
 is combined with the stored state in one full outer join on ``path`` and a
-new state folder is written. The stored state keeps a tombstone for paths
+new state table is written. State tables are bucketed by ``path``, so the
+join reads the stored state without shuffling it; only the batch moves. The stored state keeps a tombstone for paths
 whose latest version is blank, so older versions arriving late never win,
 and the set of version digests seen per path, so re-deliveries count once.
 Merging is commutative and idempotent: the final state does not depend on
@@ -53,3 +54,10 @@ def current_reviews(state: DataFrame) -> DataFrame:
                         F.size("version_keys").cast("bigint").alias("n_versions"))
     rows = with_review_classes(rows.filter(has_text("review")))
     return rows.select("path", "review", "reviewpolarity", "source", "label", "modification_time", "n_versions")
+
+
+def save_state(state: DataFrame, table: str, location: str, buckets: int) -> DataFrame:
+    """Write the state as a table bucketed and sorted by path; return it read back."""
+    (state.write.format("parquet").bucketBy(buckets, "path").sortBy("path")
+     .option("path", location).mode("errorifexists").saveAsTable(table))
+    return state.sparkSession.table(table)
