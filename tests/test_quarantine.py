@@ -27,3 +27,17 @@ def test_bad_logged_predictions_are_set_aside(spark, odd_tables_dir, scratch):
         assert flagged.filter("null_prediction").count() == r.n_null_prediction
         assert flagged.filter("bad_index").count() == r.n_bad_index
         assert per_run.get(run_id, 0) <= r.n_rows - r.n_repeated
+
+
+def test_run_metrics_table_is_append_only_and_idempotent(spark, tables_dir, scratch):
+    table = f"{scratch}/metrics"
+    # An invented earlier run already in the table.
+    spark.createDataFrame([("earlier", "old_run", "test_f1", 0.5)],
+                          "run_id string, run_name string, metric string, value double").write.parquet(table)
+    first = run_jobs.run_metrics(spark, tables_dir, table_path=table).collect()
+    again = run_jobs.run_metrics(spark, tables_dir, table_path=table).collect()
+    stored = spark.read.parquet(table)
+    assert len(first) == len(again) == 12
+    assert stored.count() == 13
+    assert stored.groupBy("run_id", "metric").count().filter("count > 1").count() == 0
+    assert stored.filter(F.col("run_id") == "earlier").count() == 1
