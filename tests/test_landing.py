@@ -134,6 +134,8 @@ def test_merge_new_reviews(spark):
     assert sorted(r.sno for r in new) == list(range(6, 6 + len(new)))
     assert len(new) == candidates.count() - 1
     assert {r.path for r in new if r.review == 'Noisy, dark and "cosy".'} == {NEG_FAKE}
+    merged = bronze.unionByName(spark.createDataFrame(new).drop("path"))
+    assert TB.merge_new_reviews(merged, candidates.unionByName(dup)).count() == 0
 
 
 def test_upsert_is_order_independent(spark):
