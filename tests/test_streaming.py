@@ -54,3 +54,22 @@ def test_daily_counts_keep_late_versions(spark, scratch):
     counts = S.daily_counts(spark, state).collect()
     assert sum(r.n_versions for r in counts) == 50
     assert sum(r.n_late for r in counts) == len([i for i in range(50) if i % 7 == 0])
+
+
+def test_scoring_handler_replay_adds_nothing(spark, scratch):
+    from pyspark.sql import functions as F
+
+    state = f"{scratch}/state"
+
+    def score(rows):
+        # A stand-in scorer: constant prediction, to exercise the exactly-once bookkeeping.
+        return rows.select("path", "modification_time", F.lit("run").alias("run_id"),
+                           F.lit("fake").alias("predicted_label"), F.lit(0.9).alias("probability_fake"))
+
+    handle = S.scoring_handler(state, score)
+    first = spark.createDataFrame(_rows(0, 6), SCHEMA)
+    handle(first, 0)
+    handle(first, 0)  # replay of the same batch
+    handle(spark.createDataFrame(_rows(3, 6), SCHEMA), 1)
+    got = S.streamed_predictions(spark, state)
+    assert got.count() == 9 and got.dropDuplicates(["path", "modification_time"]).count() == 9
