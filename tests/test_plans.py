@@ -38,3 +38,11 @@ def test_stored_model_scoring_shuffles_documents_once(spark, tables_dir):
     plan = _plan(scoring_jobs.score_documents(spark, tables_dir))
     assert len(re.findall(r"Exchange hashpartitioning\(sno", plan)) == 1
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_serial_numbers_never_gather_rows_into_one_partition(spark, tables_dir):
+    lines = _plan(bronze_jobs.serial_number(spark, tables_dir)).splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    for i in singles:
+        # The only single-partition exchange feeds the running sum over per-partition sizes.
+        assert "HashAggregate" in lines[i + 1] and "_size" in lines[i + 1]
