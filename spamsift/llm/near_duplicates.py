@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"),
                                    F.least("x.doc_id", "y.doc_id").alias("b")).distinct(), "pairs")
-        wanted = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "wanted")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         texts = saved(docs.join(wanted, "doc_id"), "texts")
         both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                 .select("a", "b", "text_a", "text_b"))
@@ -156,10 +156,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                                            F.min_by("component_id", "doc_id").alias("main")).where("low < high"))
     entries = saved(entries.join(open_.select("bucket", "main"), "bucket"), "open")
     rest = entries.where("component_id <> main")
-    more = confirmed(rest.alias("x").join(entries.alias("y"), "bucket").where(
-        (F.col("x.component_id") != F.col("y.component_id"))
-        & ((F.col("y.component_id") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))) & promising))
-    group = connected_components(near.union(more)).withColumnRenamed("id", "doc_id")
+    if not rest.isEmpty():
+        more = confirmed(rest.alias("x").join(entries.alias("y"), "bucket").where(
+            (F.col("x.component_id") != F.col("y.component_id"))
+            & ((F.col("y.component_id") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))) & promising))
+        if not more.isEmpty():
+            group = connected_components(near.union(more)).withColumnRenamed("id", "doc_id")
     group = classes.join(group, "doc_id", "left").select(
         "set_high", "set_low", F.coalesce("component_id", "doc_id").alias("component_id"))
     return (profiles.join(group, ["set_high", "set_low"], "left")
