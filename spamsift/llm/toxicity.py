@@ -25,7 +25,8 @@ NEGATIONS = "not never no neither without nicht kein keine nie pas jamais sans a
 REPORTS = """said says wrote called quoted claimed sagte schrieb nannte behauptete disait écrivait appelait
 dijo escribió llamó afirmó""".split()
 
-SEED_WEIGHT, LONGEST_STEM, MAX_TERMS, CHANCE = 3.0, 8, 20_000, 26.0
+SEED_WEIGHT, LONGEST_STEM, MAX_TERMS = 3.0, 8, 20_000
+CHANCE, LEAST_ODDS = 26.0, 2.0
 _CLAUSES = bytearray(lower_ascii(PUNCTUATION))
 for _b in b".!?;:\n":
     _CLAUSES[_b] = ord(".")
@@ -127,7 +128,8 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
 
     A stem is taken if its share of toxic documents is so high that chance
     would bring it about in fewer than one of a million stems (likelihood
-    ratio above CHANCE).
+    ratio above CHANCE) and its log-odds reach LEAST_ODDS, which leaves out
+    harmless words that share their first letters with an insult.
     """
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -143,8 +145,8 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
     share, k, n = n_toxic / (n_toxic + n_clean), F.col("k"), F.col("n")
     ratio = 2 * (k * F.log(k / (n * share)) + F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - share)))).otherwise(0.0))
     odds = F.log((k + 0.5) / (n_toxic + 1)) - F.log((n - k + 0.5) / (n_clean + 1))
-    best = (counts.where(k > n * share).withColumn("ratio", ratio).where(F.col("ratio") > CHANCE)
-            .select("term", odds.alias("odds"), "ratio").orderBy(F.desc("ratio"), "term").limit(MAX_TERMS))
+    best = (counts.where(k > n * share).withColumn("ratio", ratio).withColumn("odds", odds)
+            .where((F.col("ratio") > CHANCE) & (F.col("odds") >= LEAST_ODDS)).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS))
     return {r.term: r.odds for r in best.collect()}
 
 
