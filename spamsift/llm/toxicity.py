@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spamsift.llm.labelled import fit_logistic, fold, labelled_sample
 from spamsift.llm.words import PUNCTUATION, lower_ascii
@@ -159,39 +160,42 @@ def _features(terms):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(terms)
         for batch in batches:
-            found = pa.array([scorer.features(text) for text in batch.column("text").to_pylist()], pa.list_(pa.float64()))
-            rest = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in rest), found], [*rest, "features"])
+            *rest, lowered = batch.columns
+            found = [scorer.features(text) for text in lowered.to_pylist()]
+            yield pa.RecordBatch.from_arrays([*rest, pa.array(found, pa.list_(pa.float64()))], batch.schema.names)
 
     return run
 
 
-def _lower(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("text", F.lower(F.col("text").cast("string")).cast("binary"))
+def _with_features(docs: DataFrame, terms) -> DataFrame:
+    """Replace the lower-case text in the added last column by the features of its clauses."""
+    lowered = docs.select("*", F.lower(F.col("text").cast("string")).cast("binary").alias("clause_features"))
+    schema = T.StructType([*docs.schema.fields, T.StructField("clause_features", T.ArrayType(T.DoubleType()))])
+    return lowered.mapInArrow(_features(terms), schema)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
-    """Score every text of ``docs`` between 0 and 1; higher: more likely toxic.
+def with_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """Add ``toxicity`` to ``docs``: between 0 and 1, higher means more likely toxic.
 
     ``labels(doc_id, toxic)`` marks some documents of ``docs``; at most
     ``max_rows`` of them teach which stems insult and how the grammar's clause
-    weights translate into a probability. Returns ``doc_id, score`` for every
-    row. Null and empty texts score as texts without a matching clause.
+    weights translate into a probability. Every row and column of ``docs`` is
+    kept. Null and empty texts score as texts without a matching clause.
     Without labels, the built-in word lists alone decide.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     terms = sample.sparkSession.sparkContext.broadcast(learn_terms(sample))
-    rows = _lower(sample).mapInArrow(_features(terms), "doc_id long, label int, features array<double>").collect()
+    rows = _with_features(sample, terms).select("label", "clause_features").collect()
     # Two made-up rows, a blank text and one with a plain insult, keep the fit sensible with few labels.
-    x = np.array([[0.0, 0.0, 0.0], [log1p(4.5), 4.5, 10.0], *(r.features for r in rows)])
+    x = np.array([[0.0, 0.0, 0.0], [log1p(4.5), 4.5, 10.0], *(r.clause_features for r in rows)])
     w = fit_logistic(x, np.array([0, 1, *(r.label for r in rows)]), ridge=0.1)
-    scored = _lower(docs.select("doc_id", "text")).mapInArrow(_features(terms), "doc_id long, features array<double>")
-    total = float(w[0]) + sum(float(w[i + 1]) * F.col("features")[i] for i in range(3))
-    return scored.select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
+    total = float(w[0]) + sum(float(w[i + 1]) * F.col("clause_features")[i] for i in range(3))
+    return _with_features(docs, terms).withColumn("toxicity", 1 / (1 + F.exp(-total))).drop("clause_features")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents, learned without the fold that is held out."""
     docs, held_out = read_table(spark, tables_dir, "documents"), fold(4) == 2
-    scores = score_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    scored = with_toxicity(docs.select("doc_id", "text"), read_table(spark, tables_dir, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
