@@ -81,8 +81,8 @@ def _profiles(shingle_words: int):
     return run
 
 
-def _confirm(shingle_words: int, percent: int):
-    """Keep the pairs whose full shingle sets share at least ``percent`` of their union."""
+def _compare(shingle_words: int):
+    """Number of shingles that the full sets of each pair share, and that either has."""
 
     def sets(column: pa.Array) -> Iterator[np.ndarray]:
         words = hash_words(*text_bytes(column), WHITE_SPACE)
@@ -90,11 +90,12 @@ def _confirm(shingle_words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            shared, either = [], []
             for one, other in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(one) + len(other) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                shared.append(len(np.intersect1d(one, other, assume_unique=True)))
+                either.append(len(one) + len(other) - shared[-1])
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()),
+                                              pa.array(either, pa.int64())], ["a", "b", "shared", "either"])
 
     return run
 
@@ -139,29 +140,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     centres = entries.where("doc_id = centre")
     promising = _promising(percent, miss)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"),
-                                   F.least("x.doc_id", "y.doc_id").alias("b")).distinct(), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = saved(docs.join(wanted, "doc_id"), "texts")
+    wanted = saved(entries.select("doc_id").distinct(), "wanted")
+    texts = saved(docs.join(wanted, "doc_id"), "texts")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
         both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                 .select("a", "b", "text_a", "text_b"))
-        return saved(both.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "confirmed")
+        return saved(both.mapInArrow(_compare(shingle_words), "a long, b long, shared long, either long"), "compared")
 
-    near = confirmed(entries.alias("x").join(centres.alias("y"), "bucket")
+    linked = 100 * F.col("shared") >= percent * F.col("either")
+    first = compared(entries.alias("x").join(centres.alias("y"), "bucket")
                      .where((F.col("x.doc_id") != F.col("y.doc_id")) & promising))
-    group = connected_components(near).withColumnRenamed("id", "doc_id")
-    entries = entries.join(group, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    near = first.where(linked)
+    group = connected_components(near.select("a", "b")).withColumnRenamed("id", "doc_id")
+    distance = first.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("either")).alias("distance"))
+    entries = (entries.join(group, "doc_id", "left").join(distance, ["doc_id", "centre"], "left")
+               .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+               .withColumn("distance", F.when(F.col("doc_id") == F.col("centre"), 0.0).otherwise(F.col("distance"))))
     open_ = (entries.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
                                            F.min_by("component_id", "doc_id").alias("main")).where("low < high"))
     entries = saved(entries.join(open_.select("bucket", "main"), "bucket"), "open")
     rest = entries.where("component_id <> main")
     if not rest.isEmpty():
-        more = confirmed(rest.alias("x").join(entries.alias("y"), "bucket").where(
-            (F.col("x.component_id") != F.col("y.component_id"))
-            & ((F.col("y.component_id") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))) & promising))
+        # Jaccard distance obeys the triangle inequality, so distances to the centre rule out most pairs exactly.
+        apart = F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) > 1 - percent / 100 + 1e-9, F.lit(False))
+        more = compared(rest.alias("x").join(entries.alias("y"), "bucket").where(
+            (F.col("x.component_id") != F.col("y.component_id")) & ~apart
+            & ((F.col("y.component_id") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))) & promising)).where(linked)
         if not more.isEmpty():
-            group = connected_components(near.union(more)).withColumnRenamed("id", "doc_id")
+            group = connected_components(near.union(more).select("a", "b")).withColumnRenamed("id", "doc_id")
     group = classes.join(group, "doc_id", "left").select(
         "set_high", "set_low", F.coalesce("component_id", "doc_id").alias("component_id"))
     return (profiles.join(group, ["set_high", "set_low"], "left")
