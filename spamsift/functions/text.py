@@ -7,7 +7,9 @@ rows through Python.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,14 +92,18 @@ def lemma_lookup(tokens: str | Column, lemmas: Mapping[str, str]) -> Column:
     """Replace each token found in ``lemmas`` by its lemma; others pass through.
 
     The lookup happens once per token, so a lemma is never looked up again.
+    Spark searches a map key by key, so the dictionary is dealt out by hash to
+    as many small maps as it has forms: a lookup takes as long with 100,000
+    forms as with ten.
     """
     if not lemmas:
         return _col(tokens)
-    forms = sorted(lemmas)
-    table = F.map_from_arrays(string_array_literal(forms), string_array_literal([lemmas[f] for f in forms]))
-    # The hash-set test (INSET) keeps the map's linear key scan off the many
-    # tokens that are not dictionary forms.
-    return F.transform(_col(tokens), lambda t: F.when(t.isin(forms), F.try_element_at(table, t)).otherwise(t))
+    maps: list[dict[str, str]] = [{} for _ in lemmas]
+    for form, lemma in lemmas.items():
+        maps[crc32(form.encode()) % len(maps)][form] = lemma
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
+    return F.transform(_col(tokens), lambda t: F.coalesce(
+        F.try_element_at(F.get(table, F.pmod(F.crc32(t), F.lit(len(maps))).cast("int")), t), t))
 
 
 def clean_terms(c: str | Column, stop_words: Iterable[str], lemmas: Mapping[str, str],

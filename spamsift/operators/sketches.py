@@ -1,53 +1,25 @@
-"""Bounded-memory summaries: heavy hitters from mergeable Misra-Gries counters.
-
-Each Spark task keeps at most ``capacity`` counters over the values it reads
-(pandas does the counting per Arrow batch). The per-task summaries are
-summed by value; the summed count under-estimates the exact count by at most
-T / (capacity + 1), where T is the number of values. Only the small
-summaries are shuffled.
-"""
+"""Bounded-memory summaries of term frequencies."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(column: str, capacity: int):
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            total += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"value": counters.index.astype(object), "count": counters.values.astype("int64")})
-        total_row = pd.DataFrame({"value": [None], "count": [total]})
-        yield pd.concat([out, total_row], ignore_index=True)
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, support: float, capacity: int | None = None) -> DataFrame:
-    """Values holding at least ``support`` of all non-null values.
+    """Values holding at least ``support`` of all non-null values, with estimated counts.
 
-    With the default capacity (20 / support counters per task) the result holds
-    every value whose exact share is at least ``support``, none whose share is
-    below 0.9 * support, and each ``approx_count`` is within 0.05 * support * T
-    of the exact count.
+    Every task keeps a frequent-items sketch of at most ``capacity`` counters
+    (200 / support by default); only sketches are shuffled. A count is off by
+    a small part of ``support`` at most, so the result holds every value whose
+    exact share is at least ``support`` and none far below it.
     """
-    k = capacity or math.ceil(20.0 / support)
-    summaries = df.select(F.col(column).cast("string").alias("value")).mapInPandas(
-        _misra_gries("value", k), "value string, count long").checkpoint(eager=True)
-    total = summaries.filter(F.col("value").isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = summaries.filter(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("c"))
-    threshold = (support - 1.0 / (k + 1)) * total
-    return merged.filter((F.col("c") >= threshold) & (F.col("c") > 0)).select(
-        F.col("value").alias(column), F.col("c").cast("double").alias("approx_count"),
-        (F.col("c") / F.lit(float(total) if total else None)).alias("share"))
+    tracked = capacity or math.ceil(200.0 / support)
+    top = df.select(F.col(column).cast("string").alias("value")).where("value is not null").agg(
+        F.expr(f"approx_top_k(value, {math.ceil(2.0 / support)}, {tracked})").alias("top"), F.count("*").alias("total"))
+    found = top.select(F.explode("top").alias("it"), "total")
+    share = F.col("it.count") / F.col("total")
+    return found.select(F.col("it.item").alias(column), F.col("it.count").cast("double").alias("approx_count"),
+                        share.alias("share")).where(F.col("share") >= 0.95 * support)

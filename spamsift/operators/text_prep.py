@@ -1,9 +1,9 @@
 """Table-driven text preparation: stop-word sets, lemma dictionaries, terms.
 
-Word tables are small by nature (a language's stop words, a lemma list), but
-their size is still checked before they are turned into constants inside the
-plan. Beyond the limit the same result is computed with a join on the token,
-so nothing unbounded is collected to the driver.
+Word tables hold a language's stop words and dictionary, up to some hundred
+thousand rows, and become constants inside the plan. Tables beyond any
+language's size are applied with a join on the token instead, so nothing
+unbounded is collected to the driver.
 """
 
 from __future__ import annotations
@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
 
-# Largest word table turned into a constant expression; larger tables are
-# applied with a join (stop words) or a broadcast/shuffle join (lemmas).
-MAX_STOP_WORDS_INLINE = 20000
-MAX_LEMMAS_INLINE = 5000
-# Largest table broadcast in the join fallback.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest word table turned into a constant; full dictionaries of English have some 100,000 forms.
+MAX_STOP_WORDS_INLINE = 20_000
+MAX_LEMMAS_INLINE = 1_000_000
 
 
 def stop_word_set(stop_words: DataFrame) -> DataFrame:
@@ -74,15 +71,14 @@ def _per_token(df: DataFrame, key: str, array_col: str, table: DataFrame, table_
 
     ``key`` must be unique. Rows are first hash-partitioned by ``key``; the
     exploded tokens, the join with the table and the regrouping all keep that
-    partitioning, so whole rows are shuffled once and tokens never are. The
-    table is broadcast only when its row count is below a fixed bound.
+    partitioning, so whole rows are shuffled once; how the table is joined is
+    left to the planner.
     """
     base = df.repartition(key)
     exploded = (base.select(key, F.posexplode_outer(array_col).alias("_pos", "_tok"))
                 .withColumn("_jk", join_key))
     table = table.withColumnRenamed(table_key, "_jk")
-    small = _bounded_collect(table.select(F.lit(1).alias("one")), MAX_BROADCAST_ROWS) is not None
-    joined = exploded.join(F.broadcast(table) if small else table, "_jk", "left")
+    joined = exploded.join(table, "_jk", "left")
     if keep is not None:
         joined = joined.filter(keep | F.col("_tok").isNull())
     item = F.when(F.col("_tok").isNotNull(), F.struct(F.col("_pos"), value.alias("v")))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
 from spamsift.operators import sketches
-from spamsift.operators.morphology import corpus_lemma_dictionary
 from spamsift.operators.text_prep import (lemmatize as lemmatize_tokens, non_ascii, remove_stop_words as drop_stops,
                                           resolve_lemma_dictionary as resolve_lemmas, stop_word_set as clean_stop_words)
 from spamsift.plans.common import bronze, bronze_terms
@@ -132,15 +131,10 @@ def frequent_terms_approx(spark: SparkSession, tables_dir: str, support: float =
 
 
 def pretrained_lemmatize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lemmatize normalized tokens with an English lemma model instead of a supplied table.
+    """Lemmatize normalized tokens with the full-size pretrained lemma model, forms taken as they are.
 
-    No downloadable model is available here, so the model is built from the
-    corpus: WordNet's suffix-detachment rules propose base forms and the
-    corpus's own vocabulary confirms them (see ``operators.morphology``).
-    ``n_changed`` counts tokens replaced by a different base form.
+    ``n_changed`` counts the tokens whose lemma differs from them.
     """
-    normalized = _normalized(spark, tables_dir).persist()
-    dictionary = corpus_lemma_dictionary(normalized, "normalized")
-    out = lemmatize_tokens(normalized, "sno", "normalized", dictionary, "lemmas")
+    out = lemmatize_tokens(_normalized(spark, tables_dir), "sno", "normalized", read_table(spark, tables_dir, "lemma_model"), "lemmas")
     changed = F.size(F.filter(F.arrays_zip("normalized", "lemmas"), lambda z: z["normalized"] != z["lemmas"]))
     return out.select("sno", "lemmas", changed.cast("int").alias("n_changed"))

@@ -76,14 +76,13 @@ def _docs(spark):
         "sno long, review string")
 
 
-def test_inline_and_join_paths_agree(spark, monkeypatch):
+def test_inline_and_join_paths_agree(spark):
     stops = TP.stop_word_set(spark.createDataFrame([(w, "en") for w in EN_STOP], "word string, lang string"))
     lemmas = TP.resolve_lemma_dictionary(spark.createDataFrame(
         [("ran", "run"), ("running", "run"), ("beds", "bed")], "form string, lemma string"))
     inline = TP.TextRules(TP.stop_words_list(stops), TP.lemma_map(lemmas), stops, lemmas)
     expected = {r.sno: r.terms for r in inline.terms(_docs(spark), "sno", "review").collect()}
     assert expected == {1: ["bed", "great", "run"], 2: [], 3: ["run", "run", "bed"], 4: []}
-    monkeypatch.setattr(TP, "MAX_BROADCAST_ROWS", 1)
     joined = TP.TextRules(None, None, stops, lemmas)
     got = {r.sno: r.terms for r in joined.terms(_docs(spark), "sno", "review").collect()}
     assert got == expected
@@ -106,14 +105,9 @@ def test_text_chain_has_no_python_evaluation(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_corpus_lemma_dictionary_uses_rules_and_vocabulary(spark):
-    from spamsift.operators.morphology import corpus_lemma_dictionary
-
-    # Invented token lists: base forms occur somewhere in the corpus.
-    rows = [(["beds", "boxes", "studies", "walked"],), (["bed", "box", "study", "walk", "running"],),
-            (["churches", "church", "bigger", "big", "bigg"],)]
-    df = spark.createDataFrame(rows, "t array<string>")
-    got = {r.form: r.lemma for r in corpus_lemma_dictionary(df, "t").collect()}
-    assert got["beds"] == "bed" and got["boxes"] == "box" and got["studies"] == "study"
-    assert got["walked"] == "walk" and got["churches"] == "church" and got["bigger"] == "bigg"
-    assert "running" not in got and "bed" not in got
+def test_full_size_dictionary(spark):
+    """Invented forms, as many as a real dictionary has; a lemma is not looked up again."""
+    lemmas = {f"form{i}": f"form{i + 1}" for i in range(50_000)} | {"été": "être", "it's": "it"}
+    df = spark.createDataFrame([(["form0", "form49999", "x", "été", "it's", "form0"],), ([],)], "t array<string>")
+    got = [r.t for r in df.select(T.lemma_lookup("t", lemmas).alias("t")).collect()]
+    assert got == [["form1", "form50000", "x", "être", "it", "form1"], []]
