@@ -10,11 +10,12 @@ from spamsift.plans.scoring_jobs import score_with_latest_model
 from spamsift.session import new_work_dir
 from spamsift.streaming import versions as S
 
-LANDING_FILE = "review_files.parquet"
+# A pattern, as the file stream then accepts both a single file and a folder of part files.
+LANDING_TABLE = "review_files.parque[t]"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.read_landing_stream(spark, tables_dir, LANDING_FILE)
+    return S.read_landing_stream(spark, f"{tables_dir.rstrip('/')}/{LANDING_TABLE}")
 
 
 def incremental_review_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

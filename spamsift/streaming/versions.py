@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
@@ -54,12 +54,19 @@ def read_landing_stream(spark: SparkSession, folder: str, file_pattern: str = "*
     return reader.parquet(folder)
 
 
-def batch_versions(batch: DataFrame) -> DataFrame:
-    """Review-path versions of one batch: (path, modification_time) with the greatest
-    content, the earliest listing, the review text and class values."""
-    rows = batch.filter(P.is_review_path("path"))
-    versions = rows.groupBy("path", "modification_time").agg(
-        F.max("content").alias("content"), F.min("listed_at").alias("first_listed_at"))
+def utc_day(ts: str) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def merged_versions(rows: DataFrame) -> DataFrame:
+    """One row per (path, modification_time): the greatest content and the earliest listing."""
+    return rows.groupBy("path", "modification_time").agg(
+        F.max("content").alias("content"), F.min("first_listed_at").alias("first_listed_at"))
+
+
+def described(versions: DataFrame) -> DataFrame:
+    """Add the review text, its class values and whether it is blank."""
     versions = versions.withColumn("review", strip_final_line_break("content"))
     return with_review_classes(versions).withColumn("blank", ~has_text("review"))
 
@@ -97,49 +104,36 @@ VERSION_SCHEMA = Ty.StructType([
     Ty.StructField("modification_time", Ty.TimestampType()),
     Ty.StructField("content", Ty.StringType()),
     Ty.StructField("first_listed_at", Ty.TimestampType()),
-    Ty.StructField("review", Ty.StringType()),
-    Ty.StructField("reviewpolarity", Ty.StringType()),
-    Ty.StructField("source", Ty.StringType()),
-    Ty.StructField("label", Ty.StringType()),
-    Ty.StructField("blank", Ty.BooleanType()),
 ])
 
 
-def new_versions(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """Versions of this batch not recorded by an earlier batch, appended to the seen table.
+def changed_versions(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Versions of this batch that are new, or whose content is greater or listing earlier than known.
 
-    The result is persisted; call ``unpersist`` when the batch is done.
+    They are appended to the seen table, where the greatest content counts, so
+    the order in which contents arrive doesn't matter. ``old_content`` and
+    ``old_listed_at`` hold what was known before. The result is persisted;
+    call ``unpersist`` when the batch is done.
     """
-    spark = batch.sparkSession
-    versions = batch_versions(batch).select(*VERSION_SCHEMA.fieldNames()).persist()
-    seen = _earlier(spark, seen_path, batch_id, VERSION_SCHEMA)
-    if seen is not None:
-        # The seen table is partitioned by modification month; only the months
-        # this batch touches are read, so the check does not grow with history.
-        months = _bounded_months(versions)
-        if months is not None:
-            seen = seen.filter(F.col("month").isin(months))
-        fresh = versions.join(seen.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
+    rows = batch.filter(P.is_review_path("path")).withColumnRenamed("listed_at", "first_listed_at")
+    versions = merged_versions(rows).withColumn("month", F.date_format(utc_day("modification_time"), "yyyy-MM")).persist()
+    seen = _earlier(batch.sparkSession, seen_path, batch_id, VERSION_SCHEMA)
+    if seen is None:
+        known = versions.withColumns({"old_content": F.lit(None).cast("string"), "old_listed_at": F.lit(None).cast("timestamp")})
     else:
-        fresh = versions
-    fresh = fresh.persist()
-    by_month = fresh.withColumn("month", _month("modification_time")).repartition("month")
-    _write_batch(by_month, seen_path, batch_id, ("month",))
+        # The seen table is partitioned by modification month; only the span of
+        # months that this batch touches is read.
+        first, last = versions.agg(F.min("month"), F.max("month")).first()
+        seen = merged_versions(seen.filter(F.col("month").between(first, last)))
+        known = versions.join(seen.withColumnsRenamed({"content": "old_content", "first_listed_at": "old_listed_at"}),
+                              ["path", "modification_time"], "left")
+    changed = known.filter(F.col("old_content").isNull() | (F.col("content") > F.col("old_content"))
+                           | (F.col("first_listed_at") < F.col("old_listed_at"))).withColumns({
+        "content": F.greatest("content", "old_content"), "first_listed_at": F.least("first_listed_at", "old_listed_at")}).persist()
+    state = changed.select(*VERSION_SCHEMA.fieldNames(), "month")
+    _write_batch(state.hint("rebalance", "month"), seen_path, batch_id, ("month",))
     versions.unpersist()
-    return fresh
-
-
-MAX_PRUNED_MONTHS = 10000
-
-
-def _month(ts: str) -> "F.Column":
-    return F.date_format(ts, "yyyy-MM")
-
-
-def _bounded_months(versions: DataFrame) -> list | None:
-    """Distinct modification months of a batch, or None when there are too many to list."""
-    rows = versions.select(_month("modification_time").alias("m")).distinct().limit(MAX_PRUNED_MONTHS + 1).collect()
-    return None if len(rows) > MAX_PRUNED_MONTHS else [r.m for r in rows if r.m is not None]
+    return changed
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -156,26 +150,30 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 
 
 def ingest_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: append each newly listed, non-blank review version once."""
+    """foreachBatch handler: append each newly listed or changed review version once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_versions(batch, f"{state_dir}/versions", batch_id).unpersist()
+        changed_versions(batch, f"{state_dir}/versions", batch_id).unpersist()
     return handle
 
 
 def ingested_reviews(spark: SparkSession, state_dir: str) -> DataFrame:
     """Final ingest table: one row per non-blank review-path version."""
-    versions = read_state(spark, f"{state_dir}/versions", VERSION_SCHEMA).filter(~F.col("blank"))
-    return versions.select("path", "modification_time", "review", "reviewpolarity", "source", "label")
+    versions = described(merged_versions(read_state(spark, f"{state_dir}/versions", VERSION_SCHEMA)))
+    return versions.filter(~F.col("blank")).select("path", "modification_time", "review", "reviewpolarity", "source", "label")
 
 
 def daily_counts_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: add this batch's new versions to running (day, label) counts."""
+    """foreachBatch handler: add what this batch's versions change in the (day, label) counts."""
+    def counted(content: str, listed_at: str) -> tuple[Column, Column]:
+        one = F.coalesce(has_text(strip_final_line_break(content)), F.lit(False))
+        late = F.coalesce(F.col(listed_at) > F.col("modification_time") + F.expr("INTERVAL 24 HOURS"), F.lit(False))
+        return one.cast("int"), (one & late).cast("int")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = new_versions(batch, f"{state_dir}/versions", batch_id)
-        fresh = versions.filter(~F.col("blank"))
-        late = F.col("first_listed_at") > F.col("modification_time") + F.expr("INTERVAL 24 HOURS")
-        delta = fresh.groupBy(F.to_date("modification_time").alias("day"), "label").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_versions"), F.sum(late.cast("int")).cast("bigint").alias("n_late"))
+        versions = changed_versions(batch, f"{state_dir}/versions", batch_id)
+        (now, late), (before, late_before) = counted("content", "first_listed_at"), counted("old_content", "old_listed_at")
+        delta = described(versions).groupBy(utc_day("modification_time").alias("day"), "label").agg(
+            F.sum(now - before).cast("bigint").alias("n_versions"), F.sum(late - late_before).cast("bigint").alias("n_late"))
         _write_batch(delta, f"{state_dir}/counts", batch_id)
         versions.unpersist()
     return handle
@@ -185,18 +183,18 @@ def daily_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Running counts after the batches so far: one row per (day, label)."""
     deltas = read_state(spark, f"{state_dir}/counts", COUNT_SCHEMA)
     return deltas.groupBy("day", "label").agg(F.sum("n_versions").cast("bigint").alias("n_versions"),
-                                              F.sum("n_late").cast("bigint").alias("n_late"))
+                                              F.sum("n_late").cast("bigint").alias("n_late")).filter("n_versions > 0")
 
 
 def scoring_handler(state_dir: str, score: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: score each new non-blank version once and append the predictions.
+    """foreachBatch handler: score each new or changed non-blank version and append the predictions.
 
     ``score`` takes rows (path, modification_time, review, label) and returns
     them with run_id, predicted_label and probability_fake.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = new_versions(batch, f"{state_dir}/versions", batch_id)
-        fresh = versions.filter(~F.col("blank"))
+        versions = changed_versions(batch, f"{state_dir}/versions", batch_id)
+        fresh = described(versions).filter(~F.col("blank") & ~F.col("content").eqNullSafe(F.col("old_content")))
         scored = score(fresh.select("path", "modification_time", "review", "label"))
         _write_batch(scored.select(*PREDICTION_SCHEMA.fieldNames()), f"{state_dir}/predictions", batch_id)
         versions.unpersist()
@@ -204,4 +202,10 @@ def scoring_handler(state_dir: str, score: Callable[[DataFrame], DataFrame]) ->
 
 
 def streamed_predictions(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_state(spark, f"{state_dir}/predictions", PREDICTION_SCHEMA)
+    """The latest prediction for every version."""
+    path, key = f"{state_dir}/predictions", ["path", "modification_time"]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    rest = [name for name in PREDICTION_SCHEMA.fieldNames() if name not in key]
+    rows = spark.read.schema(_with_batch_id(PREDICTION_SCHEMA)).parquet(path)
+    return rows.groupBy(*key).agg(F.max(F.struct("batch_id", *rest)).alias("latest")).select(*key, *(f"latest.{c}" for c in rest))

@@ -73,3 +73,29 @@ def test_scoring_handler_replay_adds_nothing(spark, scratch):
     handle(spark.createDataFrame(_rows(3, 6), SCHEMA), 1)
     got = S.streamed_predictions(spark, state)
     assert got.count() == 9 and got.dropDuplicates(["path", "modification_time"]).count() == 9
+
+
+def test_greatest_content_wins_in_any_order_and_batching(spark, scratch):
+    path = "positive_polarity/deceptive_from_MTurk/fold1/d_hotel_1.txt"
+    row = lambda content, hours: (path, content, T0, 3, T0 + dt.timedelta(hours=hours))
+    orders = [[row("aaa", 1), row("bbb", 30)], [row("bbb", 30), row("aaa", 1)], [row(" ", 1), row("bbb", 30)]]
+    for i, rows in enumerate(orders):
+        for j, batches in enumerate([[rows], [[r] for r in rows]]):
+            state = f"{scratch}/state-{i}-{j}"
+            for batch_id, batch in enumerate(batches):
+                S.daily_counts_handler(state)(spark.createDataFrame(batch, SCHEMA), batch_id)
+            assert [r.review for r in S.ingested_reviews(spark, state).collect()] == ["bbb"]
+            assert [(r.day, r.n_versions, r.n_late) for r in S.daily_counts(spark, state).collect()] == [(T0.date(), 1, 0)]
+
+
+def test_table_of_part_files_and_other_time_zone(spark, scratch):
+    from spamsift.plans.streaming_jobs import incremental_review_ingest, streaming_daily_review_counts
+
+    tables = f"{scratch}/tables"
+    spark.createDataFrame(_rows(0, 24), SCHEMA).repartition(3).write.parquet(f"{tables}/review_files.parquet")
+    assert incremental_review_ingest(spark, tables).count() == 24
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert {r.day for r in streaming_daily_review_counts(spark, tables).collect()} == {T0.date()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
