@@ -24,18 +24,15 @@ def index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_labels(texts: DataFrame, labels: DataFrame, key: str = "sno") -> DataFrame:
-    """One-to-one inner equi-join of a text frame and a label frame on ``key``."""
+    """Inner equi-join of a text frame and a label frame on ``key``, unique in ``labels``."""
     return texts.join(labels, key, "inner")
 
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text joined to its indexed label and split; rows without a label index are dropped."""
     b = with_split(bronze(spark, tables_dir))
-    texts = b.select("sno", "split", "review")
-    # The label index has one row per label value; broadcast when small.
-    labels = b.select("sno", "label").join(
-        bounded_broadcast(label_index(spark, tables_dir).select("label", "label_index")), "label")
-    return attach_labels(texts, labels).select("sno", "split", "review", "label", "label_index")
+    index = label_index(spark, tables_dir).select("label", "label_index")  # one row per label value
+    return attach_labels(b, index, "label").select("sno", "split", "review", "label", "label_index")
 
 
 def index_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
