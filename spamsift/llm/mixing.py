@@ -11,7 +11,7 @@ from spamsift.session import read_table
 _WORD = r"[^\x20\x09-\x0D]+"
 _BLANKS = r"[\x20\x09-\x0D]+"
 #: Rows of a source that are put in order in one task.
-SECTION_ROWS = 20_000
+SECTION_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
