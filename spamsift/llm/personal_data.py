@@ -206,11 +206,13 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
     """Counts and positions of personal data in all documents."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"] != "secret")
+    kinds = F.transform("spans", lambda s: s["kind"])
+
+    def count(kind):
+        return F.size(F.filter(kinds, lambda found: found == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans):
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    return found.select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in KINDS[:4]),
-        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS[:4]), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
 
-from spamsift.llm.personal_data import base_spans, find_personal_data, labeller_posterior, mask_personal_data
+from spamsift.llm.personal_data import (base_spans, find_personal_data, labeller_posterior, mask_personal_data,
+                                          personal_data_in_documents)
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -67,6 +69,20 @@ def test_secrets_are_learned_and_masked(spark):
     assert mask_personal_data(docs).columns == docs.columns
 
 
+def test_digests_of_all_documents(spark, tables_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables_dir}/documents.parquet").collect()}
+    rows = personal_data_in_documents(spark, tables_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        expected = plain_spans(texts[r.doc_id])
+        kinds = [kind for *_, kind in expected]
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(map(kinds.count, PLAIN))
+        listed = [f"{kind}:{a}:{b}" for a, b, kind in expected]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [x for x in r.spans.split(",") if x and not x.startswith("secret")] == listed
+    assert sum("secret" in r.spans for r in rows) > 0
+
+
 def test_posterior_finds_the_unreliable_labeller():
     rng = np.random.default_rng(0)
     truth = rng.random(5000) < 0.3
