@@ -18,6 +18,9 @@ from spamsift.session import read_table
 #: Hash functions of a signature; bands of ROWS of them propose candidates. At similarity 0.8 all
 #: BANDS of a pair differ with probability (1 - 0.8 ** ROWS) ** BANDS, about 3 in 100,000.
 HASHES, BANDS, ROWS = 128, 20, 4
+#: 64-bit words of a parity sketch.
+PARITY = 8
+_SIGNATURE = ["n_shingles", "bits_1", "bits_2", *(f"parity_{i}" for i in range(PARITY))]
 _STEP = 4096
 
 
@@ -37,6 +40,17 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return low
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's hashes falls into each of 64 * PARITY cells, as bits.
+
+    A cell in which two sets differ holds an element that only one of them
+    has, so the sketches never differ in more bits than the sets in elements.
+    """
+    cells = (hashes >> np.uint64(20)) % np.uint64(64 * PARITY)
+    odd = np.bincount(cells.astype(np.int64), minlength=64 * PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def fewest_matches(threshold: float, miss: float, steps: tuple[int, ...]) -> list[int]:
     """For each number of compared bits, the fewest equal ones worth going on with.
 
@@ -56,20 +70,20 @@ def fewest_matches(threshold: float, miss: float, steps: tuple[int, ...]) -> lis
 
 
 def _profiles(shingle_words: int):
-    fields = [("n_shingles", pa.int64()), ("set_high", pa.int64()), ("set_low", pa.int64()),
-              ("bits_1", pa.int64()), ("bits_2", pa.int64()), ("bands", pa.list_(pa.int64()))]
+    fields = [*((name, pa.int64()) for name in ["set_high", "set_low", *_SIGNATURE]), ("bands", pa.list_(pa.int64()))]
     names = [name for name, _ in fields]
     weights = mix(np.arange(1000, 1000 + BANDS * ROWS, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
 
     def profile(text_hashes: np.ndarray) -> tuple:
         found = shingles(text_hashes, shingle_words)
         if not len(found):
-            return 0, None, None, None, None, None
+            return None, None, 0, *[None] * (len(fields) - 3)
         low = signature(found)
         rows = mix(low[:BANDS * ROWS].astype(np.uint64) + np.uint64(1)).reshape(BANDS, ROWS)
         bands = mix((rows * weights).sum(axis=1, dtype=np.uint64)).view(np.int64)
         bits = np.packbits((mix(low.astype(np.uint64)) >> np.uint64(40)).astype(np.uint8) & 1).view(np.int64)
-        return len(found), *np.frombuffer(hashlib.blake2b(found.tobytes(), digest_size=16).digest(), np.int64), *bits, bands
+        digest = np.frombuffer(hashlib.blake2b(found.tobytes(), digest_size=16).digest(), np.int64)
+        return *digest, len(found), *bits, *parity_sketch(found), bands
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,11 +115,13 @@ def _compare(shingle_words: int):
 
 
 def _promising(percent: int, miss: float) -> Column:
-    """Whether the pair (x, y) may still reach the threshold after each batch of its signatures."""
+    """Whether the pair (x, y) may still reach the threshold, by set sizes, parity and each batch of its signatures."""
     least = fewest_matches(percent / 100, miss, (64, 128))
     apart = [F.bit_count(F.col(f"x.bits_{i}").bitwiseXOR(F.col(f"y.bits_{i}"))) for i in (1, 2)]
     sizes = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
-    return sizes & (apart[0] <= 64 - least[0]) & (apart[0] + apart[1] <= 128 - least[1])
+    odd = sum(F.bit_count(F.col(f"x.parity_{i}").bitwiseXOR(F.col(f"y.parity_{i}"))) for i in range(PARITY))
+    differ = (100 + percent) * odd <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    return sizes & differ & (apart[0] <= 64 - least[0]) & (apart[0] + apart[1] <= 128 - least[1])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
@@ -121,20 +137,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     group of near copies costs links in proportion to its size, yet no pair
     of different components in a bucket goes unseen. A comparison looks at 64
     bits of the signatures, then at 128, and gives up as soon as the posterior
-    probability of a link falls below ``miss``; what remains is confirmed on
-    the full sets.
+    probability of a link falls below ``miss``. Parity sketches rule out, without
+    error, most pairs of short texts just below the threshold; what remains is
+    confirmed on the full sets.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     A text of fewer than ``shingle_words`` words is one shingle. Rows with a
     null id are returned alone; rows that repeat an id are grouped by their own texts.
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    kinds = "doc_id long, n_shingles long, set_high long, set_low long, bits_1 long, bits_2 long, bands array<long>"
+    kinds = ", ".join(f"{name} long" for name in ["doc_id", "set_high", "set_low", *_SIGNATURE]) + ", bands array<long>"
     profiles = saved(docs.mapInArrow(_profiles(shingle_words), kinds), "profiles")
     classes = saved(profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_high", "set_low")
-                    .agg(F.min(F.struct("doc_id", "n_shingles", "bits_1", "bits_2", "bands")).alias("it"))
+                    .agg(F.min(F.struct("doc_id", *_SIGNATURE, "bands")).alias("it"))
                     .select("set_high", "set_low", "it.*"), "classes")
-    entries = classes.select("doc_id", "n_shingles", "bits_1", "bits_2", F.explode("bands").alias("bucket"))
+    entries = classes.select("doc_id", *_SIGNATURE, F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     entries = saved(entries.join(shared, "bucket"), "entries")
     centres = entries.where("doc_id = centre")
