@@ -89,6 +89,26 @@ def score_with_stored_models(docs: DataFrame, key: str, terms_col: str,
         .drop("_labels")
 
 
+def top_contributions(docs: DataFrame, key: str, terms_col: str, run: DataFrame, model_terms: DataFrame,
+                      k: int = 5) -> DataFrame:
+    """The ``k`` terms of each document that moved the margin of one run most: (key, rank, term, contribution, towards).
+
+    A contribution is the coefficient times the term's share of the unit-length
+    document; all of them and the intercept add up to the margin. ``run`` holds
+    one row of fitted_models.
+    """
+    weights = distinct_model_terms(model_terms).join(run.select("run_id", "labels"), "run_id").drop("run_id", "term_index")
+    gen, _ = explode_items(terms_col, "term")
+    counts = docs.select(key, terms_col).repartition(key).select(key, gen).groupBy(key, "term").agg(F.count("term").alias("tf"))
+    own = Window.partitionBy(key)
+    known = counts.join(weights, "term").withColumn("_value", F.col("tf") * F.col("idf"))
+    share = F.col("_value") / F.sqrt(F.sum(F.col("_value") * F.col("_value")).over(own))
+    moved = known.withColumn("contribution", F.col("coef") * share).where(F.col("contribution") != 0)
+    ranked = moved.withColumn("rank", F.row_number().over(own.orderBy(F.desc(F.abs("contribution")), "term")).cast("int"))
+    towards = F.try_element_at("labels", F.when(F.col("contribution") > 0, 2).otherwise(1))
+    return ranked.where(F.col("rank") <= k).select(key, "rank", "term", "contribution", towards.alias("towards"))
+
+
 def top_terms_per_direction(model_terms: DataFrame, fitted_models: DataFrame, k: int = 10) -> DataFrame:
     """The k terms pushing each run most strongly towards each of its two labels."""
     mt = distinct_model_terms(model_terms).join(fitted_models.select("run_id", "labels"), "run_id")

@@ -145,6 +145,53 @@ def calibration_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg((F.col("label") == "fake").cast("double")).alias("fake_share"))
 
 
+def tune_flag_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the threshold with the best F1 for fakes on training rows and how it does on test rows."""
+    rows = _distinct_scored(spark, tables_dir).join(_run_labels(spark, tables_dir), "run_id")
+    place = F.array_position("labels", F.lit("fake"))
+    p = F.when(place > 0, F.try_element_at("probability", place.cast("int")))
+    return best_thresholds(rows.select("run_id", "split", "label", p.alias("p")).where("p is not null"))
+
+
+def best_thresholds(rows: DataFrame, slices: int = 10_000) -> DataFrame:
+    """Choose thresholds for ``p`` from ``rows(run_id, split, label, p)``.
+
+    Counts above each value of ``p`` come from running sums within narrow
+    slices of ``p`` plus the totals of the slices above, so a run's rows are
+    never put in order by one task.
+    """
+    fakes = F.count_if(F.col("label") == "fake")
+    values = (rows.groupBy("run_id", "split", "p").agg(F.count("*").alias("n"), fakes.alias("fake"))
+              .withColumn("slice", F.floor(F.col("p") * slices)))
+    above = Window.partitionBy("run_id", "split").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = values.groupBy("run_id", "split", "slice").agg(F.sum("n").alias("n"), F.sum("fake").alias("fake"))
+    totals = totals.select("run_id", "split", "slice", *(F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in ("n", "fake")))
+    within = Window.partitionBy("run_id", "split", "slice").orderBy(F.desc("p"))
+    values = values.join(totals, ["run_id", "split", "slice"]).select(
+        "run_id", "split", "p", "n", "fake", *((F.col(f"{c}_above") + F.sum(c).over(within)).alias(f"{c}_from") for c in ("n", "fake")))
+    sizes = rows.groupBy("run_id", "split").agg(F.count("*").alias("all_n"), fakes.alias("all_fake"))
+
+    train = values.where("split = 'train'").join(sizes, ["run_id", "split"]).where("all_fake > 0")
+    f1 = 2 * F.col("fake_from") / (F.col("n_from") + F.col("all_fake"))
+    best = train.groupBy("run_id").agg(F.max(F.struct(f1.alias("f1"), "p")).alias("best"))
+    best = best.select("run_id", F.col("best.p").alias("threshold"), F.col("best.f1").alias("train_f1"))
+
+    other = (F.col("n") - F.col("fake")).cast("double")
+    flagged = F.col("p") >= F.col("threshold")
+    test = values.where("split = 'test'").join(best, "run_id").groupBy("run_id").agg(
+        F.sum("n").alias("n"), F.sum("fake").alias("fake"), F.sum(F.when(flagged, F.col("n")).otherwise(0)).alias("flagged"),
+        F.sum(F.when(flagged, F.col("fake")).otherwise(0)).alias("hits"),
+        F.sum(other * (F.col("fake_from") - F.col("fake") / 2)).alias("ahead"))
+
+    def share(part, whole, name: str):
+        return F.when(whole > 0, part / whole).alias(name)
+
+    n, fake, hits = F.col("n"), F.col("fake"), F.col("hits")
+    return best.join(test, "run_id", "left").select(
+        "run_id", "threshold", "train_f1", share(hits, F.col("flagged"), "test_precision"), share(hits, fake, "test_recall"),
+        share(2 * hits, F.col("flagged") + fake, "test_f1"), share(F.col("ahead"), fake.cast("double") * (n - fake), "test_auc"))
+
+
 def scored_rows_audit(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Per run: repeats, missing or impossible predictions, unknown reviews, inconsistent labels.
 

@@ -7,7 +7,7 @@ file is re-delivered or edited; the newest version of a path is current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spamsift.functions import paths as P
@@ -57,17 +57,40 @@ def with_review_classes(df: DataFrame, path_col: str = "path") -> DataFrame:
     })
 
 
+def dated_reviews(files: DataFrame) -> DataFrame:
+    """The rows of ``corpus_ingest`` with the ``modification_time`` of their file version."""
+    current = current_file_versions(files).select("path", "content", "modification_time")
+    reviews = (current.filter(P.is_review_path("path"))
+               .withColumn("review", strip_final_line_break("content"))
+               .filter(has_text("review")))
+    return with_review_classes(reviews).drop("content")
+
+
 def corpus_ingest(files: DataFrame) -> DataFrame:
     """One row per current review file with non-blank text.
 
     Non-review paths (READMEs, partial uploads, unknown folders) are skipped;
     ``review_file_quarantine`` lists them with a reason.
     """
-    current = current_file_versions(files).select("path", "content")
-    reviews = (current.filter(P.is_review_path("path"))
-               .withColumn("review", strip_final_line_break("content"))
-               .filter(has_text("review")))
-    return with_review_classes(reviews).select("path", "review", "reviewpolarity", "source", "label")
+    return dated_reviews(files).select("path", "review", "reviewpolarity", "source", "label")
+
+
+def review_history(files: DataFrame) -> DataFrame:
+    """When each text of a review path was valid: from its version until the next different one.
+
+    Re-deliveries of an unchanged text start nothing new. A blank text ends
+    the one before it and has no row of its own. Of several contents with one
+    ``modification_time`` the greatest counts.
+    """
+    versions = (files.where(P.is_review_path("path")).groupBy("path", "modification_time")
+                .agg(F.max("content").alias("content"))
+                .select("path", F.col("modification_time").alias("valid_from"), strip_final_line_break("content").alias("review")))
+    in_time = Window.partitionBy("path").orderBy("valid_from")
+    changes = versions.withColumn("_before", F.lag("review").over(in_time)).where(~F.col("review").eqNullSafe(F.col("_before")))
+    changes = changes.withColumn("valid_to", F.lead("valid_from").over(in_time)).where(has_text("review"))
+    return with_review_classes(changes).select(
+        "path", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "review",
+        "reviewpolarity", "source", "label")
 
 
 def review_file_quarantine(files: DataFrame) -> DataFrame:
