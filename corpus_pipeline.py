@@ -23,9 +23,19 @@ from spamsift.session import read_table
 TOXIC = 0.3
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the documents whose id is in ``rejected``; rows without an id stay."""
-    return docs.join(saved(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Give every row a unique ``row_id``, written once so that all later reads see the same numbers."""
+    return saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows as documents of their own, whatever ids they have or share."""
+    return rows.select(F.col("row_id").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the numbered rows that ``rejected`` names in ``doc_id``."""
+    return rows.join(saved(rejected.select(F.col("doc_id").alias("row_id")), "rejected"), "row_id", "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,13 +45,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """Keep one row of every group of near duplicates: one with the smallest id, or without an id if none has one.
+
+    Rows are numbered in the order of their ids, then of their content, so the
+    smallest number of a group marks the row to keep.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), "content", "at"]
+    ordered = (docs.withColumns({"content": F.xxhash64(*docs.columns), "at": F.monotonically_increasing_id()})
+               .repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns))
+    rows = _numbered(ordered)
+    return _without(rows, near_duplicates(_by_row(rows)).where(~F.col("kept"))).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
-    return _without(docs, find_contamination(docs, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0"))
+    """Drop the rows that hold passages of benchmark items."""
+    rows = _numbered(docs)
+    found = find_contamination(_by_row(rows), read_table(spark, tables_dir, "benchmark"))
+    return _without(rows, found.where("n_hit > 0")).select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,0 +1,32 @@
+"""Stages decide for each row, also where ids are missing or repeated; all texts are made up for the test."""
+
+from __future__ import annotations
+
+from corpus_pipeline import drop_contaminated, drop_near_duplicates
+
+LONG = " ".join(f"word{i}" for i in range(60))
+OTHER = " ".join(f"other{i}" for i in range(60))
+PASSAGE = "which of these twelve planets was seen first by the old astronomers of the north"
+
+
+def _docs(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, scratch):
+    rows = [(1, LONG), (1, LONG), (2, LONG + " end"), (None, LONG), (2, OTHER), (None, "alone " + PASSAGE), (None, "alone " + PASSAGE),
+            (5, None), (None, None)]
+    found = drop_near_duplicates(spark, _docs(spark, rows), scratch)
+    assert found.columns == ["doc_id", "text"]
+    assert _rows(found) == sorted([(1, LONG), (2, OTHER), (None, "alone " + PASSAGE), (5, None), (None, None)], key=str)
+
+
+def test_only_rows_with_benchmark_passages_go(spark, scratch):
+    spark.createDataFrame([("q1", PASSAGE)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, LONG), (1, f"{OTHER} {PASSAGE}"), (None, PASSAGE), (None, OTHER), (3, OTHER), (3, OTHER), (4, None)]
+    found = drop_contaminated(spark, _docs(spark, rows), scratch)
+    assert _rows(found) == sorted([(1, LONG), (None, OTHER), (3, OTHER), (3, OTHER), (4, None)], key=str)
