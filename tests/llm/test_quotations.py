@@ -25,3 +25,16 @@ def test_nested_quotations(spark):
     order = [r.message_id for r in found if r.conversation_id == 2]
     assert order == [2, 4, 5]
     assert link_quotations(messages.limit(0)).count() == 0
+
+
+def test_equal_openings_and_copied_conversations_stay_apart(spark):
+    turns = ["Hi", "Hello, what is it?", "My bill.", "Which one?", "The last.", "Paid."]
+    rows, expected = [], {}
+    for first in (10, 20, 30):
+        own = turns if first < 30 else ["Hi", "Hello, what is it?", "A parcel.", "Which one?", "The last.", "Paid."]
+        for i in range(len(own)):
+            quoted = ["> " * k + own[i - k] for k in range(1, 4) if k <= i]
+            rows.append((first + i, "\n".join([own[i], *quoted])))
+            expected[first + i] = (first, first + i - 1 if i else None)
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string").repartition(3)).collect()
+    assert {r.message_id: (r.conversation_id, r.reply_to) for r in found} == expected
