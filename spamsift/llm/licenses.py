@@ -12,7 +12,7 @@ from spamsift.session import read_table
 
 #: Phrases that count wherever they stand in full: (label, words).
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
-#: Opening sentences of common license notices; part of one is enough.
+#: Opening sentences and names of common licenses; most of one is enough.
 NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
@@ -28,6 +28,14 @@ NOTICES = [
             "documentation files"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
+    # Names as they stand in most short notices, whatever the words around them; all of a name must be there.
+    ("apache-2.0", "apache license 2 0"), ("apache-2.0", "apache license version 2 0"), ("apache-2.0", "apache 2 0"),
+    ("bsd", "bsd license"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("bsd", "2 clause bsd"), ("bsd", "3 clause bsd"),
+    ("cc-by-nc", "cc by nc 4 0"), ("cc-by-nc", "cc by nc 3 0"), ("cc-by-nc-nd", "cc by nc nd"), ("cc-by-nc-sa", "cc by nc sa"),
+    ("cc-by-nd", "cc by nd"), ("cc-by-sa", "cc by sa"),
+    ("gpl-3.0", "general public license version 3"), ("gpl-3.0", "general public license v3"), ("gpl-3.0", "gpl v3"),
+    ("mit", "mit license"), ("mpl-2.0", "mozilla public license 2 0"), ("mpl-2.0", "mozilla public license version 2 0"),
+    ("public-domain", "released into the public domain"),
 ]
 #: Diagonals this near are one notice with words put in or left out; share of its n-grams that must be found.
 NEAR, LEAST_SHARE = 3, 0.7
@@ -61,7 +69,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """Places of license phrases and notices: ``doc_id, text_hash, label, base, first_word, end_word, share``.
 
     The hashes of all word n-grams of ``docs`` meet those of the templates in a
-    join; the templates are a fixed list of some 150 n-grams, so they are
+    join; the templates are a fixed list of some 200 n-grams, so they are
     broadcast. A match votes for its diagonal, the place where the template
     would begin. Neighbouring diagonals of a template are merged, and a place
     counts if enough of the template's n-grams were found there, each compared

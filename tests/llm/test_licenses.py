@@ -44,3 +44,17 @@ def test_notices_may_be_changed_a_little(spark):
     assert {r.doc_id: r.labels for r in found} == {i: labels for i, _, labels in rows}
     assert all((r.score > 0.6) == bool(r.labels) for r in found)
     assert license_scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_usual_wordings_of_short_notices(spark):
+    rows = [
+        (1, "This package is licensed under the MIT License.", "mit"),
+        (2, "Licensed under the Apache License 2.0", "apache-2.0"),
+        (3, "Licensed under CC BY-NC-SA 4.0", "cc-by,cc-by-nc-sa"),
+        (4, "Available under CC BY-SA 3.0, see below", "cc-by,cc-by-sa"),
+        (5, "Use it under the 3-clause BSD terms.", "bsd"),
+        (6, "Covered by the Mozilla Public License, version 2.0", "mpl-2.0"),
+        (7, "She studied at MIT and has a driving license. Apache helicopters, 2.0 tons.", ""),
+    ]
+    found = license_scan(spark.createDataFrame(rows, "doc_id long, text string, expected string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {i: labels for i, _, labels in rows}
