@@ -20,12 +20,15 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NO_HINT = bytes(b for b in range(256) if b not in b"0123456789@")
+_NO_HINT = bytes(b for b in range(256) if b not in b"0123456789@=:")
 
 _VALUE = re.compile(r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{8,}+")
 _NAMES = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|pwd|token|secret|credential|api[_-]?key|access[_-]?key|bearer|auth)\b")
 _ASSIGNED = re.compile(r"""[=:]\s{0,2}["'`]?\Z""")
 _CONTEXT = 24
+_SIGN = re.compile(r"[=:]+>?")
+_NAMED = re.compile(_NAMES.pattern + r"""["'`]?\s{0,2}\Z""")
+_GIVEN = re.compile(r"""\s{0,2}(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|["'`]?([^\s"'`]\S*))""")
 
 
 def _luhn(digits: str) -> bool:
@@ -63,6 +66,31 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def _given(text: str) -> Iterator[tuple[int, int]]:
+    """Values of any characters that directly follow a credential name and an assignment."""
+    done = 0
+    for sign in _SIGN.finditer(text):
+        if sign.start() >= done and _NAMED.search(text, max(0, sign.start() - _CONTEXT), sign.start()):
+            if value := _GIVEN.match(text, sign.end()):
+                start, done = value.span(value.lastindex)
+                if value.lastindex == 4:
+                    done = start + len(value[4].rstrip(".,;)]}\"'`"))
+                if start < done:
+                    yield start, done
+
+
+def _values(text: str) -> list[tuple[int, int, bool]]:
+    """``(start, end, given)`` of values with a digit and of those given for a credential name, by start."""
+    out, given, at = [], list(_given(text)), 0
+    for m in _VALUE.finditer(text):
+        start, end = m.start(), m.start() + len(m[0].rstrip("."))
+        while at < len(given) and given[at][1] <= start:
+            at += 1
+        if any(c in "0123456789" for c in m[0]) and not (at < len(given) and given[at][0] < end):
+            out.append((start, end, False))
+    return sorted(out + [(a, b, True) for a, b in given])
+
+
 def candidates(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, tuple[int, ...]]]:
     """Values outside ``taken`` that might be secrets, with the labellers' votes and the value's shape.
 
@@ -72,14 +100,13 @@ def candidates(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[i
     length and make-up.
     """
     at = 0
-    for m in _VALUE.finditer(text):
-        value, start, end = m[0].rstrip("."), m.start(), m.start() + len(m[0].rstrip("."))
+    for start, end, given in _values(text):
+        value = text[start:end]
         digits = sum(c in "0123456789" for c in value)
-        if not digits:
-            continue
         while at < len(taken) and taken[at][1] <= start:
             at += 1
-        if any(a < end and start < b for a, b, _ in taken[at:at + len(KINDS)]):
+        near = taken[at:at + len(KINDS)]
+        if any(a <= start and end <= b if given else a < end and start < b for a, b, _ in near):
             continue
         before = text[max(0, start - _CONTEXT):start]
         letters = sum(c.isalpha() for c in value)

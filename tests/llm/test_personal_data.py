@@ -69,6 +69,15 @@ def test_secrets_are_learned_and_masked(spark):
     assert mask_personal_data(docs).columns == docs.columns
 
 
+def test_passwords_of_any_characters_are_masked(spark):
+    rng = random.Random(4)
+    key = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    rows = [(i, f"words in 2024-01-05 and file_{i}.part0001 then password={key(18)} end") for i in range(60)]
+    rows += [(100, "password = correct-horse-battery"), (101, "the pwd: 'p@ss!w0rd#x' works"), (102, "ratio: two to one, a = b")]
+    masked = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [masked[i] for i in (100, 101, 102)] == ["password = [SECRET]", "the pwd: '[SECRET]' works", rows[-1][1]]
+
+
 def test_digests_of_all_documents(spark, tables_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables_dir}/documents.parquet").collect()}
     rows = personal_data_in_documents(spark, tables_dir).collect()
