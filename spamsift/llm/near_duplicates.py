@@ -18,6 +18,8 @@ from spamsift.session import read_table
 #: Hash functions of a signature; bands of ROWS of them propose candidates. At similarity 0.8 all
 #: BANDS of a pair differ with probability (1 - 0.8 ** ROWS) ** BANDS, about 3 in 100,000.
 HASHES, BANDS, ROWS = 128, 20, 4
+#: Lowest similarity, in percent, for which the bands propose practically all pairs.
+LOWEST = 80
 #: 64-bit words of a parity sketch.
 PARITY = 8
 _SIGNATURE = ["n_shingles", "bits_1", "bits_2", *(f"parity_{i}" for i in range(PARITY))]
@@ -144,7 +146,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Null, empty and blank texts have no shingles and are linked with nothing.
     A text of fewer than ``shingle_words`` words is one shingle. Rows with a
     null id are returned alone; rows that repeat an id are grouped by their own texts.
+    A ``percent`` below LOWEST is refused, as pairs would be missed.
     """
+    if not percent >= LOWEST:
+        raise ValueError(f"percent must be at least {LOWEST}, not {percent}: pairs below would be missed")
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kinds = ", ".join(f"{name} long" for name in ["doc_id", "set_high", "set_low", *_SIGNATURE]) + ", bands array<long>"
     profiles = saved(docs.mapInArrow(_profiles(shingle_words), kinds), "profiles")

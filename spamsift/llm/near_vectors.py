@@ -21,6 +21,8 @@ from spamsift.session import read_table
 TABLES, PROBES, SCALE = 10, 8, 0.8
 #: Most of 128 random hyperplanes that may part two vectors. A pair of cosine 0.95 has 13 on average, over 32 about never.
 MOST_APART = 32
+#: Lowest cosine for which these numbers find practically all pairs.
+LOWEST = 0.95
 
 
 @cache
@@ -131,8 +133,11 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     cost one small row for each of their links.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers are
-    linked with nothing, nor are vectors of different lengths.
+    linked with nothing, nor are vectors of different lengths. A ``least``
+    below LOWEST is refused, as pairs would be missed.
     """
+    if not least >= LOWEST:
+        raise ValueError(f"least must be at least {LOWEST}, not {least}: pairs below would be missed")
     kinds = embeddings.schema["embedding"].dataType.simpleString()
     hashed = saved(embeddings.select("vec_id", "embedding").mapInArrow(
         _hash_vectors, f"vec_id long, embedding {kinds}, same_1 long, same_2 long, side_1 long, side_2 long, "

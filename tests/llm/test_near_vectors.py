@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from spamsift.llm.near_vectors import near_vectors, nearest_point, neighbours
 
@@ -50,3 +51,9 @@ def test_repeated_rows_and_empty_table(spark):
                    if r.vec_id)
     assert found == [(2, 2, 2, True), (3, 2, 2, False), (3, 2, 2, False)]
     assert near_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_thresholds_that_would_miss_pairs_are_refused(spark):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    with pytest.raises(ValueError, match="would be missed"):
+        near_vectors(vectors, least=0.8)
