@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.llm.components import saved
+from spamsift.llm.components import free_name, saved
 from spamsift.llm.decontamination import find_contamination
 from spamsift.llm.mixing import mix_sources, repeating_weights
-from spamsift.llm.near_duplicates import near_duplicates
+from spamsift.llm.near_duplicates import group_rows
 from spamsift.llm.personal_data import mask_personal_data
 from spamsift.llm.toxicity import with_toxicity
 from spamsift.session import read_table
@@ -24,55 +24,56 @@ TOXIC = 0.3
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Give every row a unique ``row_id``, written once so that all later reads see the same numbers."""
-    return saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
-
-
-def _by_row(rows: DataFrame) -> DataFrame:
-    """Numbered rows as documents of their own, whatever ids they have or share."""
-    return rows.select(F.col("row_id").alias("doc_id"), "text")
+    """Every document as ``row`` with a number ``at``, written once so that all later reads see the same numbers."""
+    return saved(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")), "rows")
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the numbered rows that ``rejected`` names in ``doc_id``."""
-    return rows.join(saved(rejected.select(F.col("doc_id").alias("row_id")), "rejected"), "row_id", "left_anti")
+    """The documents in ``rows`` whose number isn't in the column ``at`` of ``rejected``."""
+    return rows.join(saved(rejected, "rejected"), "at", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that the toxicity grammar accepts."""
-    scored = with_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return scored.where(F.col("toxicity") < TOXIC).select(docs.columns)
+    """Keep the documents that the toxicity grammar accepts.
+
+    Each row is judged by its own text; null and empty texts are accepted.
+    """
+    score = free_name(docs, "toxicity")
+    return with_toxicity(docs, read_table(spark, tables_dir, "labels"), column=score).where(F.col(score) < TOXIC).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of every group of near duplicates: one with the smallest id, or without an id if none has one.
 
-    Rows are numbered in the order of their ids, then of their content, so the
-    smallest number of a group marks the row to keep.
+    Rows count by themselves, so of a repeated row one stays. Null and empty texts all stay.
     """
-    order = [F.col("doc_id").asc_nulls_last(), "content", "at"]
-    ordered = (docs.withColumns({"content": F.xxhash64(*docs.columns), "at": F.monotonically_increasing_id()})
-               .repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns))
-    rows = _numbered(ordered)
-    return _without(rows, near_duplicates(_by_row(rows)).where(~F.col("kept"))).select(docs.columns)
+    rows, doc_id = _numbered(docs), F.col("row.doc_id")
+    groups = group_rows(rows.select(F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "at").alias("doc_id"), "row.text"))
+    return _without(rows, groups.where("doc_id <> component_id").select("doc_id.at"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the rows that hold passages of benchmark items."""
+    """Drop the rows that hold passages of benchmark items; null and empty texts stay."""
     rows = _numbered(docs)
-    found = find_contamination(_by_row(rows), read_table(spark, tables_dir, "benchmark"))
-    return _without(rows, found.where("n_hit > 0")).select(docs.columns)
+    found = find_contamination(rows.select(F.col("at").alias("doc_id"), "row.text"), read_table(spark, tables_dir, "benchmark"))
+    return _without(rows, found.where("n_hit > 0").select(F.col("doc_id").alias("at")))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data and secrets by their kind."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Replace personal data and secrets by their kind. All rows stay; null and empty texts don't change."""
+    return _recounted(mask_personal_data(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Mix the sources, weighing 5, 2 and 1 in turn, in training order."""
-    mixed = mix_sources(docs, repeating_weights(docs, (5.0, 2.0, 1.0)))
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    """Mix the sources, weighing 5, 2 and 1 in turn, in training order.
+
+    Null texts and texts without words are left out; repeated rows are documents of their own.
+    """
+    return _recounted(mix_sources(docs, repeating_weights(docs, (5.0, 2.0, 1.0))))
 
 
 STAGES = [

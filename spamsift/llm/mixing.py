@@ -10,8 +10,10 @@ from spamsift.session import read_table
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _BLANKS = r"[\x20\x09-\x0D]+"
-#: Rows of a source that are put in order in one task.
-SECTION_ROWS = 2_000
+#: About as many documents are put in order by one task.
+SLOT_ROWS = 8_000
+#: Parts of a slot whose words are counted beforehand.
+CELLS = 4
 
 
 def word_count(text: Column) -> Column:
@@ -45,41 +47,54 @@ def source_targets(sizes: DataFrame, share: float, most: int) -> DataFrame:
         limit, F.coalesce(level["level"] * F.col("weight"), limit)).alias("target"))
 
 
-def queue(rows: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2) -> DataFrame:
-    """Place every document in its source's queue and see how much of it the budget takes.
+def serve(rows: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2) -> DataFrame:
+    """Queue up to ``most`` copies of every document and serve all sources fairly until the budget is spent.
 
-    ``rows`` has ``source``, ``doc_id``, ``size`` and any other columns. Adds
-    ``source_size``, ``target``, and ``taken``: for each of up to ``most``
-    copies, the words taken. A source's documents stand in an order fixed by a
-    hash of their ids, copy after copy. A document's virtual time is the
-    number of words up to its end over the source's target, so the budget is
-    spent at time 1 in all sources at once, and the document that reaches it
-    is cut there.
+    ``rows`` has ``source``, ``place`` (from 0 to 1, its place in its source's
+    queue), ``size`` and any other columns. Adds ``source_size``, ``target``,
+    ``copy``, ``finish`` and ``taken``. A copy's virtual finish time is the number
+    of its source's words up to its end over the source's target, so at every
+    moment each source has been served in proportion to its target, and the
+    total budget is spent at time 1. Copies in service at that moment are cut:
+    ``taken`` are their words served until then. Later copies get nothing, and
+    only the first of them stays for each document.
 
-    The running sum comes from sections of about SECTION_ROWS documents of a
-    source, so no source, however large, has to pass through one task.
+    Rows come back in slots of time, ordered by finish time within. Words are
+    counted beforehand for cells of a source's queue that are finer than slots,
+    so a row needs to know only its own cell to find its slot, is shuffled
+    once, and no source, however large, has to pass through one task.
     """
-    place = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("queue")), 11) / F.lit(float(1 << 53)))
     per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     known = saved(per_source.join(weights, per_source["source"].eqNullSafe(weights["source"])).drop(weights["source"]), "sources")
-    sections = known.select("source", F.ceil(F.col("n") / SECTION_ROWS).alias("sections"))
-    targets = source_targets(known.select("source", "weight", "source_size"), share, most)
-    known = saved(targets.join(sections, targets["source"].eqNullSafe(sections["source"])).drop(sections["source"])
-                  .withColumnRenamed("source", "known_source"), "targets")
-    placed = (rows.join(known, F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source")
-              .withColumn("place", place).withColumn("section", F.floor(F.col("place") * F.col("sections"))))
-    sums = placed.groupBy("source", "section").agg(F.sum("size").alias("section_size"))
-    earlier = Window.partitionBy("source").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
-    sums = saved(sums.select(F.col("source").alias("s"), F.col("section").alias("c"),
-                             F.coalesce(F.sum("section_size").over(earlier), F.lit(0)).alias("offset")), "sections")
-    inside = (Window.partitionBy("source", "section").orderBy("place", "doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    start = F.col("offset") + F.coalesce(F.sum("size").over(inside), F.lit(0))
-    placed = (placed.join(sums, F.col("source").eqNullSafe(F.col("s")) & (F.col("section") == F.col("c")))
-              .withColumn("start", start))
-    taken = [F.greatest(F.lit(0), F.least("size", F.floor("target") - F.col("start") - k * F.col("source_size")))
-             .cast("long") for k in range(most)]
-    return placed.withColumn("taken", F.array(*taken)).drop("s", "c", "offset", "place", "section", "sections")
+    slots = int((known.agg(F.sum("n")).first()[0] or 0) * share // SLOT_ROWS) + 1
+    targets = saved(source_targets(known.select("source", "weight", "source_size"), share, most)
+                    .withColumnRenamed("source", "known_source"), "targets")
+    cell = F.least(F.floor(F.col("place") * (slots * CELLS)), F.lit(slots * CELLS - 1))
+    earlier = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = rows.groupBy("source", cell.alias("cell")).agg(F.sum("size").alias("cell_size"))
+    cells = saved(cells.join(targets, F.col("source").eqNullSafe(F.col("known_source"))).select(
+        "known_source", F.col("cell").alias("known_cell"), "source_size", "target",
+        F.coalesce(F.sum("cell_size").over(earlier), F.lit(0)).alias("offset")), "cells")
+    begin = F.col("offset") + F.col("copy") * F.col("source_size")
+    copies = (rows.withColumn("cell", cell)
+              .join(cells, F.col("source").eqNullSafe(F.col("known_source")) & (F.col("cell") == F.col("known_cell")))
+              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
+              .where((F.col("copy") == 0) | (begin < F.col("target"))))
+    slot = F.coalesce(F.floor(F.try_divide(begin, F.col("target")) * slots), F.lit(0))
+    inside = (Window.partitionBy("slot", "source", "cell", "copy").orderBy("place", "doc_id", "size")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    end = F.col("begin") + F.sum("size").over(inside)
+    late = F.greatest(F.col("end") - F.floor("target"), F.lit(0))
+    served = (copies.withColumn("begin", begin).withColumn("slot", slot).repartitionByRange("slot").withColumn("end", end)
+              .withColumn("finish", F.try_divide("end", "target")).withColumn("taken", F.greatest(F.col("size") - late, F.lit(0)).cast("long")))
+    return (served.sortWithinPartitions("slot", "finish", "source", "doc_id", "copy")
+            .drop("known_source", "cell", "known_cell", "offset", "begin", "end", "slot"))
+
+
+def _queued(docs: DataFrame, *more: Column) -> DataFrame:
+    """Source, size and place in the queue of every document; the place is fixed by a hash of its id and text."""
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit("queue")), 11) / F.lit(float(1 << 53))
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place.alias("place"), *more)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: int = 2) -> DataFrame:
@@ -89,22 +104,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: i
     ``weights(source, weight)``. A document comes up to ``most`` times; one
     that the budget cuts keeps its first words, joined by single blanks.
     Texts that are null or without words take no budget and are left out.
+    Repeated rows and rows without an id are documents like all others.
     """
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
-    queued = queue(rows, weights, share, most)
-    copies = queued.select("row", "size", "start", "source_size", "target", F.posexplode("taken").alias("copy", "words"))
-    time = (F.col("start") + F.col("copy") * F.col("source_size") + F.col("words")) / F.col("target")
+    served = serve(_queued(docs, F.struct("*").alias("row")), weights, share, most)
     words = F.filter(F.split("row.text", _BLANKS), lambda w: w != "")
-    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.greatest("words", F.lit(0)).cast("int")), " ")
+    text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(words, F.lit(1), F.greatest("taken", F.lit(0)).cast("int")), " ")
                   ).otherwise(F.col("row.text"))
-    return (copies.where("words > 0").withColumn("time", time).withColumn("text", text)
-            .orderBy("time", "row.source", "row.doc_id", "copy")
-            .select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
+    return served.where("taken > 0").withColumn("text", text).select(
+        *(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document a mix of all sources takes, the sources weighing 5, 2 and 1 in turn."""
-    docs = read_table(spark, tables_dir, "documents")
-    rows = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    queued = queue(rows, repeating_weights(rows, (5.0, 2.0, 1.0)))
-    return queued.select("doc_id", "size", "source_size", "target", F.aggregate("taken", F.lit(0).cast("long"), lambda a, b: a + b).alias("taken"))
+    rows = saved(_queued(read_table(spark, tables_dir, "documents"), F.monotonically_increasing_id().alias("at")), "sizes")
+    served = serve(rows, repeating_weights(rows, (5.0, 2.0, 1.0)))
+    return served.groupBy("at", "doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken")).drop("at")

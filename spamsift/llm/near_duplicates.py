@@ -126,6 +126,11 @@ def _promising(percent: int, miss: float) -> Column:
     return sizes & differ & (apart[0] <= 64 - least[0]) & (apart[0] + apart[1] <= 128 - least[1])
 
 
+def _check_threshold(percent: int) -> None:
+    if not percent >= LOWEST:
+        raise ValueError(f"percent must be at least {LOWEST}, not {percent}: pairs below would be missed")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -133,6 +138,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     ``doc_id, n_shingles, component_id`` (smallest linked id, directly or
     through others) and ``kept`` (``doc_id = component_id``).
 
+    Null, empty and blank texts have no shingles and are linked with nothing.
+    A text of fewer than ``shingle_words`` words is one shingle. Rows with a
+    null id are returned alone; rows that repeat an id are grouped by their own texts.
+    A ``percent`` below LOWEST is refused, as pairs would be missed.
+    """
+    rows = docs.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("of"))).alias("doc_id"), "text")
+    found = group_rows(rows, shingle_words, percent, miss)
+    return found.select("doc_id.doc_id", "n_shingles", F.col("component_id.doc_id").alias("component_id")).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def group_rows(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-6) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` as in ``near_duplicates``, for ids of any type that can be ordered.
+
+    Rows with equal ids must have equal texts.
+
     Documents with equal sets first become one class. In each band bucket
     every class is compared with the smallest one; classes that are still in
     different components afterwards are then compared with each other, so a
@@ -142,16 +163,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     probability of a link falls below ``miss``. Parity sketches rule out, without
     error, most pairs of short texts just below the threshold; what remains is
     confirmed on the full sets.
-
-    Null, empty and blank texts have no shingles and are linked with nothing.
-    A text of fewer than ``shingle_words`` words is one shingle. Rows with a
-    null id are returned alone; rows that repeat an id are grouped by their own texts.
-    A ``percent`` below LOWEST is refused, as pairs would be missed.
     """
-    if not percent >= LOWEST:
-        raise ValueError(f"percent must be at least {LOWEST}, not {percent}: pairs below would be missed")
+    _check_threshold(percent)
+    key = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    kinds = ", ".join(f"{name} long" for name in ["doc_id", "set_high", "set_low", *_SIGNATURE]) + ", bands array<long>"
+    kinds = f"doc_id {key}, " + ", ".join(f"{name} long" for name in ["set_high", "set_low", *_SIGNATURE]) + ", bands array<long>"
     profiles = saved(docs.mapInArrow(_profiles(shingle_words), kinds), "profiles")
     classes = saved(profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_high", "set_low")
                     .agg(F.min(F.struct("doc_id", *_SIGNATURE, "bands")).alias("it"))
@@ -164,12 +180,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     wanted = saved(entries.select("doc_id").distinct(), "wanted")
     texts = saved(docs.join(wanted, "doc_id"), "texts")
+    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():  # repeated rows
+        texts = saved(texts.dropDuplicates(["doc_id"]), "texts")
 
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
         both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                 .select("a", "b", "text_a", "text_b"))
-        return saved(both.mapInArrow(_compare(shingle_words), "a long, b long, shared long, either long"), "compared")
+        return saved(both.mapInArrow(_compare(shingle_words), f"a {key}, b {key}, shared long, either long"), "compared")
 
     linked = 100 * F.col("shared") >= percent * F.col("either")
     first = compared(entries.alias("x").join(centres.alias("y"), "bucket")
@@ -195,8 +213,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     group = classes.join(group, "doc_id", "left").select(
         "set_high", "set_low", F.coalesce("component_id", "doc_id").alias("component_id"))
     return (profiles.join(group, ["set_high", "set_low"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ _ASSIGNED = re.compile(r"""[=:]\s{0,2}["'`]?\Z""")
 _CONTEXT = 24
 _SIGN = re.compile(r"[=:]+>?")
 _NAMED = re.compile(_NAMES.pattern + r"""["'`]?\s{0,2}\Z""")
+_NEXT = re.compile(r",?[ \t]+[^\W\d_]")
 _GIVEN = re.compile(r"""\s{0,2}(?:"([^"\n]+)"|'([^'\n]+)'|`([^`\n]+)`|["'`]?([^\s"'`]\S*))""")
 
 
@@ -66,8 +67,17 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def _prose(text: str, start: int, end: int, sign: str) -> bool:
+    """Whether a plain word after a colon is the beginning of a sentence rather than a value."""
+    after = _NEXT.match(text, end)
+    return "=" not in sign and text[start:end].isalpha() and text[start - 1] not in "\"'`" and after is not None
+
+
 def _given(text: str) -> Iterator[tuple[int, int]]:
-    """Values of any characters that directly follow a credential name and an assignment."""
+    """Values of any characters that directly follow a credential name and an assignment.
+
+    "password: correct-horse" gives a value; "The secret: never give up" doesn't.
+    """
     done = 0
     for sign in _SIGN.finditer(text):
         if sign.start() >= done and _NAMED.search(text, max(0, sign.start() - _CONTEXT), sign.start()):
@@ -75,7 +85,7 @@ def _given(text: str) -> Iterator[tuple[int, int]]:
                 start, done = value.span(value.lastindex)
                 if value.lastindex == 4:
                     done = start + len(value[4].rstrip(".,;)]}\"'`"))
-                if start < done:
+                if start < done and not _prose(text, start, done, sign[0]):
                     yield start, done
 
 

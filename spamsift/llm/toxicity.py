@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spamsift.llm.components import free_name
 from spamsift.llm.labelled import fit_logistic, fold, labelled_sample
 from spamsift.llm.words import PUNCTUATION, lower_ascii
 from spamsift.session import read_table
@@ -20,13 +21,16 @@ from spamsift.session import read_table
 #: Word lists in English, German, French and Spanish.
 INSULTS = """idiot moron stupid pathetic worthless loser scum trash clown disgusting imbecile dumb
 dumm idiotisch abschaum versager widerlich stupide imbécile crétin ordure minable estúpido imbécil basura asqueroso""".split()
-THREATS = """kill hurt destroy crush punish umbringen töten vernichten tuer détruire frapper matar destruir""".split()
+#: Beginnings of threatening words.
+THREATS = """kill hurt destroy crush punish umbring umbracht töte vernicht tuer détrui frapp matar destru""".split()
 TARGETS = """you your yours they them he she du dich dir ihr euch sie tu toi vous ils elles tú usted vosotros ellos""".split()
+#: Targets that may stand before the threat that they suffer.
+OBJECTS = "dich dir euch te toi vous os".split()
 NEGATIONS = "not never no neither without nicht kein keine nie pas jamais sans aucun nunca sin tampoco".split()
 REPORTS = """said says wrote called quoted claimed sagte schrieb nannte behauptete disait écrivait appelait
 dijo escribió llamó afirmó""".split()
 
-SEED_WEIGHT, LONGEST_STEM, MAX_TERMS = 3.0, 8, 20_000
+SEED_WEIGHT, LONGEST_STEM = 3.0, 8
 CHANCE, LEAST_ODDS = 26.0, 2.0
 _CLAUSES = bytearray(lower_ascii(PUNCTUATION))
 for _b in b".!?;:\n":
@@ -47,6 +51,13 @@ class Transducer:
     def arc(self, state, symbol) -> tuple:
         return self.arcs[state].get(symbol) or self.arcs[state][None]
 
+    def factors(self, symbols: Iterable[str | None]) -> Iterator[float]:
+        """The factor of every symbol in turn."""
+        state = self.start
+        for symbol in symbols:
+            state, factor = self.arc(state, symbol)
+            yield factor
+
     def compose(self, other: Transducer, symbols: Iterable[str]) -> Transducer:
         """The machine that runs both at once and multiplies their factors."""
         start, arcs = (self.start, other.start), {}
@@ -62,35 +73,54 @@ class Transducer:
         return Transducer(arcs, start)
 
 
-def _near(symbol: str, reach: int, factor: float, on: tuple[str, ...] = ("insult", "threat")) -> Transducer:
-    """Give ``factor`` to the symbols ``on`` that follow ``symbol`` within ``reach`` words."""
-    arcs = {0: {None: (0, 1.0), symbol: (reach, 1.0)}}
+def _near(symbols: tuple[str, ...], reach: int, factor: float, on: tuple[str, ...] = ("insult", "threat")) -> Transducer:
+    """Give ``factor`` to the symbols ``on`` that come within ``reach`` words after one of ``symbols``."""
+    again = {symbol: (reach, 1.0) for symbol in symbols}
+    arcs = {0: {None: (0, 1.0), **again}}
     for left in range(1, reach + 1):
-        arcs[left] = {None: (left - 1, 1.0), symbol: (reach, 1.0), **{x: (left - 1, factor) for x in on}}
+        arcs[left] = {None: (left - 1, 1.0), **again, **{x: (left - 1, factor) for x in on}}
     return Transducer(arcs)
 
 
-def grammar() -> Transducer:
-    """Insults and threats, stronger near a target, weaker after a negation or a reporting verb."""
-    symbols = ("insult", "threat", "target", "negation", "report")
-    silent = {None: (0, 0.0), "insult": (0, 1.0), "threat": (0, 0.3)}  # a threat counts fully only with a target
-    machine = Transducer({0: silent})
-    for part in (_near("target", 3, 1.5), _near("target", 4, 2.0, ("threat",)), _near("negation", 2, 0.5),
-                 _near("report", 6, 0.7)):
-        machine = machine.compose(part, symbols)
-    return machine
+SYMBOLS = ("insult", "threat", "target", "object", "negation", "report")
+
+
+def grammar() -> tuple[Transducer, Transducer]:
+    """Machines that read a clause forwards and backwards; a word's weight is multiplied by both factors.
+
+    Insults count more with a target on either side, and less after a negation
+    or a reporting verb. A threat counts fully only if someone suffers it:
+    "I will kill you", but not "you kill time".
+    """
+    forwards = Transducer({0: {None: (0, 0.0), "insult": (0, 1.0), "threat": (0, 0.3)}})
+    for part in (_near(("target", "object"), 3, 1.5, ("insult",)), _near(("object",), 3, 4.0, ("threat",)),
+                 _near(("negation",), 2, 0.5), _near(("report",), 6, 0.7)):
+        forwards = forwards.compose(part, SYMBOLS)
+    backwards = _near(("target", "object"), 2, 1.2, ("insult",)).compose(_near(("target", "object"), 3, 4.0, ("threat",)), SYMBOLS)
+    return forwards, backwards
+
+
+def as_bytes(word: str) -> str:
+    """The UTF-8 bytes of ``word``, one character for each."""
+    return word.encode().decode("latin-1")
+
+
+def described(weights: list[float], length: int) -> list[float]:
+    """Summed, largest and relative weight of a text's matching clauses, each on a logarithmic scale."""
+    total = sum(weights)
+    return [log1p(total), log1p(max(weights, default=0.0)), log1p(1000 * total / (length + 100))]
 
 
 class Scorer:
     """Finds clauses with insults or threats and weighs them with the grammar."""
 
     def __init__(self, terms: dict[str, float]):
-        self.terms = {**{f" {w} ".encode().decode("latin-1"): SEED_WEIGHT for w in INSULTS + THREATS},
-                      **{t.encode().decode("latin-1"): w for t, w in terms.items()}}
-        self.machine, self.kinds = grammar(), {}
-        for kind, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)):
-            self.kinds.update({w.encode().decode("latin-1"): kind for w in words})
-        self.threats = {w.encode().decode("latin-1") for w in THREATS}
+        self.terms = {**{as_bytes(f" {w} "): SEED_WEIGHT for w in INSULTS}, **{as_bytes(t): w for t, w in terms.items()},
+                      **{as_bytes(f" {w}"): SEED_WEIGHT for w in THREATS}}
+        self.forwards, self.backwards = grammar()
+        self.kinds = {as_bytes(w): kind for kind, words in (("target", TARGETS), ("object", OBJECTS), ("negation", NEGATIONS),
+                                                            ("report", REPORTS)) for w in words}
+        self.threats = tuple(map(as_bytes, THREATS))
         self.longest = max(map(len, self.terms))
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for term in self.terms:
@@ -103,16 +133,15 @@ class Scorer:
         return next((w for n in range(min(len(padded), self.longest), 2, -1) if (w := self.terms.get(padded[:n]))), 0.0)
 
     def clause(self, words: list[str]) -> float:
-        state, total = self.machine.start, 0.0
-        for word in words:
-            weight = 0.0 if word in self.kinds else self.weight(word)
-            symbol = self.kinds.get(word) or ("threat" if word in self.threats else "insult" if weight else None)
-            state, factor = self.machine.arc(state, symbol)
-            total += weight * factor
-        return total
+        """Weight of one clause."""
+        weights = [0.0 if word in self.kinds else self.weight(word) for word in words]
+        symbols = [self.kinds.get(word) or ("threat" if word.startswith(self.threats) else "insult" if weight else None)
+                   for word, weight in zip(words, weights)]
+        after = list(self.backwards.factors(reversed(symbols)))
+        return sum(w * f * g for w, f, g in zip(weights, self.forwards.factors(symbols), reversed(after)))
 
     def features(self, text: bytes | None) -> list[float]:
-        """Summed, largest and relative weight of the matching clauses."""
+        """What the grammar makes of the clauses that hold a known term."""
         plain = " " + (text or b"").translate(_CLAUSES).replace(b".", b" . ").decode("latin-1") + " "
         weights, done = [], -1
         for end, _ in self.automaton.iter(plain):
@@ -120,12 +149,13 @@ class Scorer:
                 begin, done = plain.rfind(".", 0, end) + 1, plain.find(".", end)
                 done = len(plain) if done < 0 else done
                 weights.append(self.clause(plain[begin:done].split()))
-        total = sum(weights)
-        return [log1p(total), min(max(weights, default=0.0), 10.0), min(1000 * total / (len(plain) + 100), 20.0)]
+        return described(weights, len(plain))
 
 
 def learn_terms(sample: DataFrame) -> dict[str, float]:
-    """Words and stems that mark toxic documents, with their log-odds; at most MAX_TERMS.
+    """Words and stems that mark toxic documents, with their log-odds.
+
+    The sample is bounded, and with it the number of terms.
 
     A stem is taken if its share of toxic documents is so high that chance
     would bring it about in fewer than one of a million stems (likelihood
@@ -138,7 +168,7 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
         return {}
     words = F.array_distinct(F.split(F.lower(F.col("text").cast("string")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     stems = F.flatten(F.transform(words, lambda w: F.array(
-        F.concat(F.lit(" "), F.substring(w, 1, 40), F.lit(" ")),
+        F.concat(F.lit(" "), w, F.lit(" ")),
         *(F.concat(F.lit(" "), F.substring(w, 1, n)) for n in range(3, LONGEST_STEM + 1)))))
     counts = (sample.select("label", F.explode(F.array_distinct(stems)).alias("term"))
               .groupBy("term").agg(F.sum("label").alias("k"), F.count("*").alias("n"))
@@ -147,7 +177,7 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
     ratio = 2 * (k * F.log(k / (n * share)) + F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - share)))).otherwise(0.0))
     odds = F.log((k + 0.5) / (n_toxic + 1)) - F.log((n - k + 0.5) / (n_clean + 1))
     best = (counts.where(k > n * share).withColumn("ratio", ratio).withColumn("odds", odds)
-            .where((F.col("ratio") > CHANCE) & (F.col("odds") >= LEAST_ODDS)).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS))
+            .where((F.col("ratio") > CHANCE) & (F.col("odds") >= LEAST_ODDS)))
     return {r.term: r.odds for r in best.collect()}
 
 
@@ -167,30 +197,32 @@ def _features(terms):
     return run
 
 
-def _with_features(docs: DataFrame, terms) -> DataFrame:
-    """Replace the lower-case text in the added last column by the features of its clauses."""
-    lowered = docs.select("*", F.lower(F.col("text").cast("string")).cast("binary").alias("clause_features"))
-    schema = T.StructType([*docs.schema.fields, T.StructField("clause_features", T.ArrayType(T.DoubleType()))])
+def _with_features(docs: DataFrame, terms, column: str) -> DataFrame:
+    """Add the features of the clauses of ``text`` as the last column."""
+    lowered = docs.select("*", F.lower(F.col("text").cast("string")).cast("binary").alias(column))
+    schema = T.StructType([*docs.schema.fields, T.StructField(column, T.ArrayType(T.DoubleType()))])
     return lowered.mapInArrow(_features(terms), schema)
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
-    """Add ``toxicity`` to ``docs``: between 0 and 1, higher means more likely toxic.
+def with_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, column: str = "toxicity") -> DataFrame:
+    """Add ``column`` to ``docs``: between 0 and 1, higher means more likely toxic.
 
     ``labels(doc_id, toxic)`` marks some documents of ``docs``; at most
     ``max_rows`` of them teach which stems insult and how the grammar's clause
     weights translate into a probability. Every row and column of ``docs`` is
-    kept. Null and empty texts score as texts without a matching clause.
-    Without labels, the built-in word lists alone decide.
+    kept, but for one already called ``column``, which is replaced. Null and
+    empty texts score as texts without a matching clause. Without labels, the
+    built-in word lists alone decide.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     terms = sample.sparkSession.sparkContext.broadcast(learn_terms(sample))
-    rows = _with_features(sample, terms).select("label", "clause_features").collect()
+    rows = _with_features(sample, terms, "features").select("label", "features").collect()
     # Two made-up rows, a blank text and one with a plain insult, keep the fit sensible with few labels.
-    x = np.array([[0.0, 0.0, 0.0], [log1p(4.5), 4.5, 10.0], *(r.clause_features for r in rows)])
+    x = np.array([[0.0, 0.0, 0.0], described([4.5], 350), *(r.features for r in rows)])
     w = fit_logistic(x, np.array([0, 1, *(r.label for r in rows)]), ridge=0.1)
-    total = float(w[0]) + sum(float(w[i + 1]) * F.col("clause_features")[i] for i in range(3))
-    return _with_features(docs, terms).withColumn("toxicity", 1 / (1 + F.exp(-total))).drop("clause_features")
+    features = free_name(docs, "features")
+    total = float(w[0]) + sum(float(w[i + 1]) * F.col(features)[i] for i in range(3))
+    return _with_features(docs, terms, features).withColumn(column, 1 / (1 + F.exp(-total))).drop(features)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spamsift.llm.language import document_languages, with_language
 from spamsift.llm.quality import quality_scores, with_quality
-from spamsift.llm.toxicity import toxicity_scores, with_toxicity
+from spamsift.llm.toxicity import Scorer, as_bytes, toxicity_scores, with_toxicity
 
 ODD = [(1, "a plain sentence", 7), (1, "a plain sentence", 7), (2, None, None), (3, "", 7), (None, "x " * 300_000, 7)]
 
@@ -33,6 +33,26 @@ def test_toxic_clauses_without_labels(spark):
     assert insult > negated > clean and threat > harmless > clean
 
 
+def test_threats_count_by_who_suffers_them():
+    scorer = Scorer({})
+
+    def clause(text):
+        return scorer.clause(as_bytes(text).split())
+
+    assert clause("i will kill you") > 3 * clause("you kill time") > 0
+    assert clause("ich werde dich umbringen") > 3 * clause("wir vernichten alte akten")
+    assert clause("they are killing them") > clause("they are killing time")
+    assert clause("an idiot are you") > clause("an idiot") > clause("not an idiot")
+
+
+@pytest.mark.parametrize("folder, recall, precision", [("sf0.01", 0.6, 0.75), ("sf0.1", 0.85, 0.9)])
+def test_held_out_toxic_documents(spark, data_root, folder, recall, precision):
+    labels = spark.read.parquet(f"{data_root}/{folder}/labels.parquet").where("toxic is not null")
+    rows = toxicity_scores(spark, f"{data_root}/{folder}").where("held_out").join(labels, "doc_id").collect()
+    found = sum(r.predicted and r.toxic for r in rows)
+    assert found >= recall * sum(r.toxic for r in rows) and found >= precision * sum(r.predicted for r in rows)
+
+
 def test_languages_of_odd_rows(spark):
     known = spark.createDataFrame([("the house and the garden", "en"), ("das Haus und der Garten", "de"), (None, "fr"), ("le", None)],
                                   "text string, lang string")

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from spamsift.llm import mixing
-from spamsift.llm.mixing import mix_sources, queue, repeating_weights
+from spamsift.llm.mixing import mix_sources, repeating_weights, serve
 
 
 def plain_targets(sizes, weights, share=1.5, most=2):
@@ -30,14 +30,14 @@ def documents(seed, n):
              or rng.choice([None, "", " "])) for i in range(n)]
 
 
-@pytest.mark.parametrize("seed, n, section", [(1, 400, 20), (2, 40, 20_000)])
-def test_taken_words_meet_the_targets(spark, monkeypatch, seed, n, section):
-    monkeypatch.setattr(mixing, "SECTION_ROWS", section)
+@pytest.mark.parametrize("seed, n, slot", [(1, 400, 20), (2, 40, 20_000)])
+def test_taken_words_meet_the_targets(spark, monkeypatch, seed, n, slot):
+    monkeypatch.setattr(mixing, "SLOT_ROWS", slot)
     rows = documents(seed, n)
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4)
-    sized = docs.withColumn("size", mixing.word_count(docs.text))
-    found = queue(sized, repeating_weights(sized, (5.0, 2.0, 1.0))).collect()
-    assert len(found) == n
+    sized = mixing._queued(docs)
+    found = serve(sized, repeating_weights(sized, (5.0, 2.0, 1.0))).collect()
+    assert sum(r.copy == 0 for r in found) == len({(r.doc_id, r.copy) for r in found if r.copy == 0}) == n
     sizes = {s: 0 for _, s, _ in rows}
     for _, s, text in rows:
         sizes[s] += len(re.findall(r"\S+", text or ""))
@@ -46,9 +46,25 @@ def test_taken_words_meet_the_targets(spark, monkeypatch, seed, n, section):
     taken = dict.fromkeys(sizes, 0)
     for r in found:
         assert r.target == pytest.approx(expected[r.source]) and r.source_size == sizes[r.source]
-        assert len(r.taken) == 2 and all(0 <= t <= r["size"] for t in r.taken)
-        taken[r.source] += sum(r.taken)
+        assert r.copy in (0, 1) and 0 <= r.taken <= r["size"]
+        taken[r.source] += r.taken
     assert all(abs(taken[s] - expected[s]) <= 1 for s in sizes)
+    served = plain_service(sized.collect(), expected)
+    assert {(r.doc_id, r.copy): r.taken for r in found if r.taken} == served
+
+
+def plain_service(rows, target):
+    """Serves each source's documents in the order of their places until its share of the budget is spent."""
+    out = {}
+    for source in {r.source for r in rows}:
+        left = int(target[source] + 1e-6)
+        own = sorted((r for r in rows if r.source == source), key=lambda r: r.place)
+        for copy in (0, 1):
+            for r in own:
+                if taken := min(left, r["size"]):
+                    out[r.doc_id, copy] = taken
+                    left -= taken
+    return out
 
 
 def test_mix_keeps_columns_and_balance(spark):

@@ -99,3 +99,14 @@ def test_posterior_finds_the_unreliable_labeller():
     votes = np.where(rng.random((5000, 4)) < right, truth[:, None], ~truth[:, None]).astype(float)
     found = labeller_posterior(votes, np.ones(5000)) > 0.5
     assert (found == truth).mean() > 0.95
+
+
+def test_sentences_about_secrets_stay_whole(spark):
+    """Texts and credentials are made up for the test."""
+    plain = ["The secret: never give up.", "Password: please enter it below", "Token: Die Karte gilt heute", "secret: work, rest and play"]
+    hidden = ["password: hunter", "password = correct-horse-battery", 'secret: "open sesame"', "token: x9!kk now"]
+    plain += ["room 1234567890 is free", "order A12345678 came"]
+    docs = spark.createDataFrame(list(enumerate(plain + hidden)), "doc_id long, text string")
+    masked = [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked[:6] == plain
+    assert masked[6:] == ["password: [SECRET]", "password = [SECRET]", 'secret: "[SECRET]"', "token: [SECRET] now"]
