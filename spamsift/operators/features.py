@@ -113,18 +113,20 @@ def fit_feature_stages(train: DataFrame, stop_words: list[str], lemmas: dict[str
     """Fit text rules, vocabulary and IDF on training rows; add L2 normalization.
 
     When ``train`` already carries a ``terms`` column made by the same rules,
-    the text stage is not run again during fitting.
+    the text stage is not run again during fitting; the caller keeps such terms
+    in memory or on disk, as they are read twice.
     """
     cleaner = ReviewTermsTransformer.from_rules(stop_words, lemmas, text_col, TERMS_COL)
-    source = train if TERMS_COL in train.columns else cleaner.transform(train)
-    terms = source.select(TERMS_COL).persist()
+    has_terms = TERMS_COL in train.columns
+    terms = train.select(TERMS_COL) if has_terms else cleaner.transform(train).select(TERMS_COL).persist()
     try:
         vocabulary = fit_vocabulary(terms, TERMS_COL, vocab_size)
         words = vocabulary_list(vocabulary)
         vectorizer = CountVectorizerModel.from_vocabulary(words, inputCol=TERMS_COL, outputCol=COUNTS_COL)
         idf = IDF(inputCol=COUNTS_COL, outputCol=TFIDF_COL).fit(vectorizer.transform(terms))
     finally:
-        terms.unpersist()
+        if not has_terms:
+            terms.unpersist()
     normalizer = Normalizer(inputCol=TFIDF_COL, outputCol=FEATURES_COL, p=2.0)
     spark = train.sparkSession
     vocab_df = spark.createDataFrame([(t, i) for i, t in enumerate(words)], "term string, term_index int")

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spamsift.functions.text import explode_items
+from spamsift.session import bounded_broadcast
 
-# Largest number of runs scored in one pass (each review row is expanded
-# once per run); larger sets of runs should be scored in groups.
-MAX_RUNS_PER_PASS = 10000
-# Largest model_terms table broadcast to the scoring join.
-MAX_BROADCAST_TERMS = 5_000_000
+# Runs that a document's sums are gathered for at once.
+RUN_BLOCK = 1000
+# Largest number of rows of a table of runs or terms that is broadcast, some ten MB; larger ones are joined as the planner sees fit.
+MAX_BROADCAST_TERMS = 200_000
 
 
 def decode_index(labels: Column, index: Column) -> Column:
@@ -38,45 +38,42 @@ def distinct_model_terms(model_terms: DataFrame) -> DataFrame:
     return model_terms.dropDuplicates(["run_id", "term_index"])
 
 
-def _bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}; score them in smaller groups")
-    return rows
-
-
 def score_with_stored_models(docs: DataFrame, key: str, terms_col: str,
                              fitted_models: DataFrame, model_terms: DataFrame,
                              carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """(run_id, key, carry..., margin, probability_1, prediction, predicted_label) for every run and document.
 
     Plan: documents are hash-partitioned on ``key`` once (or keep a partitioning
-    on ``key`` they already have). Term counts, the left join with the
-    size-checked broadcast of model terms, the per-run sums and the regrouping
-    per document all reuse that partitioning, and every document flows
-    through one branch, so its upstream work runs once. Every run appears for
-    every document; a document without vocabulary terms scores from the
+    on ``key`` they already have). Term counts, the left join with the model
+    terms, the per-run sums and the regrouping per document all reuse that
+    partitioning, and every document flows through one branch, so its upstream
+    work runs once. Runs are numbered and dealt into blocks of RUN_BLOCK: a
+    document has one row for each block, with the sums of the runs that know
+    any of its terms, and meets the runs of the block there. So every run
+    appears for every document, and neither the plan nor a row grows with the
+    number of runs. A document without vocabulary terms scores from the
     intercept alone. ``carry`` columns must depend on ``key`` only.
     """
-    runs = _bounded_rows(fitted_models.select("run_id", "intercept", "labels"), MAX_RUNS_PER_PASS, "runs")
-    run_type = "array<struct<run_id:string,intercept:double,labels:array<string>>>"
-    run_structs = F.array(*[F.struct(F.lit(r.run_id).alias("run_id"), F.lit(float(r.intercept)).alias("intercept"),
-                                     F.array(*[F.lit(x) for x in (r.labels or [])]).cast("array<string>").alias("labels"))
-                            for r in runs]).cast(run_type) if runs else F.array().cast(run_type)
+    place = F.row_number().over(Window.orderBy("run_id")) - 1
+    runs = fitted_models.select("run_id", "intercept", "labels").withColumn("_block", F.floor(place / RUN_BLOCK)).persist()
+    blocks = runs.groupBy("_block").agg(F.collect_list(F.struct("run_id", "intercept", "labels")).alias("_runs"))
+    n_blocks = (runs.agg(F.max("_block")).first()[0] or 0) + 1
     weights = distinct_model_terms(model_terms).select("run_id", "term", "idf", "coef")
-    small = weights.limit(MAX_BROADCAST_TERMS + 1).count() <= MAX_BROADCAST_TERMS
-    weights = F.broadcast(weights) if small else weights
+    weights = bounded_broadcast(weights.join(runs.select("run_id", "_block"), "run_id"), MAX_BROADCAST_TERMS)
 
     keys = [key, *carry]
-    gen, _ = explode_items(terms_col, "term")
+    # The null behind the terms gives every document a row without a run, which goes to all blocks.
+    gen = F.explode(F.concat(F.coalesce(F.col(terms_col), F.array()), F.array(F.lit(None).cast("string")))).alias("term")
     docs_p = docs.select(*keys, terms_col).repartition(key)
     tf = docs_p.select(*keys, gen).groupBy(*keys, "term").agg(F.count("term").alias("tf"))
     value = F.col("tf") * F.col("idf")
-    per_run = tf.join(weights, "term", "left").groupBy(*keys, "run_id").agg(
+    per_run = tf.join(weights, "term", "left").groupBy(*keys, "run_id", "_block").agg(
         F.sum(F.col("coef") * value).alias("dot"), F.sum(value * value).alias("sq"))
+    every = F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>")
+    per_run = per_run.withColumn("_block", F.explode(F.when(F.col("run_id").isNull(), every).otherwise(F.array("_block"))))
     entry = F.when(F.col("run_id").isNotNull(), F.struct("run_id", F.struct("dot", "sq")))
-    per_doc = per_run.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
-    pairs = per_doc.select(*keys, "_m", F.explode(run_structs).alias("_run"))
+    per_doc = per_run.groupBy(*keys, "_block").agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
+    pairs = per_doc.join(bounded_broadcast(blocks, MAX_BROADCAST_TERMS // RUN_BLOCK), "_block").select(*keys, "_m", F.explode("_runs").alias("_run"))
     hit = F.try_element_at(F.col("_m"), F.col("_run.run_id"))
     dot = F.coalesce(hit["dot"], F.lit(0.0))
     norm = F.sqrt(F.coalesce(hit["sq"], F.lit(0.0)))
@@ -102,7 +99,7 @@ def top_contributions(docs: DataFrame, key: str, terms_col: str, run: DataFrame,
     counts = docs.select(key, terms_col).repartition(key).select(key, gen).groupBy(key, "term").agg(F.count("term").alias("tf"))
     own = Window.partitionBy(key)
     known = counts.join(weights, "term").withColumn("_value", F.col("tf") * F.col("idf"))
-    share = F.col("_value") / F.sqrt(F.sum(F.col("_value") * F.col("_value")).over(own))
+    share = F.try_divide(F.col("_value"), F.sqrt(F.sum(F.col("_value") * F.col("_value")).over(own)))  # null if all IDFs are 0
     moved = known.withColumn("contribution", F.col("coef") * share).where(F.col("contribution") != 0)
     ranked = moved.withColumn("rank", F.row_number().over(own.orderBy(F.desc(F.abs("contribution")), "term")).cast("int"))
     towards = F.try_element_at("labels", F.when(F.col("contribution") > 0, 2).otherwise(1))

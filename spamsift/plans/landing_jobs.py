@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
+from spamsift.operators.near_copies import near_copies
 from spamsift.plans.common import bronze, review_files
 from spamsift.sources import landing as L
 from spamsift.sources import tables as TB
@@ -20,6 +21,9 @@ from spamsift.sources import upsert as U
 from spamsift.session import new_work_dir
 
 
+RAW_TABLE, BRONZE_TABLE = "spam_reviews_raw", "spam_reviews_bronze"
+
+
 def current_file_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every listed path, with its version count and first listing."""
     return L.current_file_versions(review_files(spark, tables_dir))
@@ -111,14 +115,12 @@ def partitioned_write(spark: SparkSession, tables_dir: str, output: str | None =
     return _partition_summary(spark.read.parquet(target))
 
 
-def _publish_raw_table(spark: SparkSession, tables_dir: str, replace: bool = True) -> tuple[str, int]:
+def _publish_raw_table(spark: SparkSession, files: DataFrame, database: str) -> tuple[str, int]:
     """Write the text layout, register the external table, recover partitions."""
     work = new_work_dir(spark, "raw-table")
     location = f"{work}/spam_review"
-    TB.write_review_lines(text_scan(spark, tables_dir), location, replace=replace)
-    database = f"spam_reviews_{uuid.uuid4().hex[:8]}"
-    name = TB.register_raw_table(spark, database, "spam_reviews_raw", location,
-                                 database_location=f"{work}/{database}.db", replace=replace)
+    TB.write_review_lines(L.text_scan(files), location)
+    name = TB.register_raw_table(spark, database, RAW_TABLE, location, database_location=f"{work}/{database}.db")
     before = spark.table(name).count()
     TB.recover_partitions(spark, name)
     return name, before
@@ -126,17 +128,49 @@ def _publish_raw_table(spark: SparkSession, tables_dir: str, replace: bool = Tru
 
 def raw_table_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per partition of the registered raw table, after and before partition recovery."""
-    name, before = _publish_raw_table(spark, tables_dir)
+    name, before = _publish_raw_table(spark, review_files(spark, tables_dir), f"spam_reviews_{uuid.uuid4().hex[:8]}")
     counts = spark.table(name).groupBy(*TB.PARTITION_KEYS).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
     return counts.withColumn("n_before_recovery", F.lit(before).cast("bigint"))
 
 
-def setup_raw_review_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole setup job: landing files to a registered, partitioned raw table, read in full."""
-    name, _ = _publish_raw_table(spark, tables_dir)
+def setup_raw_review_table(spark: SparkSession, tables_dir: str, database: str | None = None, replace: bool = False) -> DataFrame:
+    """Whole setup job: landing files to a registered, partitioned raw table, read in full.
+
+    The table goes into ``database``, a new one by default. A table that is
+    already there stays as it is, unless ``replace`` is set.
+    """
+    database = database or f"spam_reviews_{uuid.uuid4().hex[:8]}"
+    name = f"`{database}`.`{RAW_TABLE}`"
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if not spark.catalog.tableExists(f"{database}.{RAW_TABLE}"):
+        _publish_raw_table(spark, review_files(spark, tables_dir), database)
     return spark.table(name).select("review", "reviewpolarity", "source", "label")
 
 
+def build_review_database(spark: SparkSession, files: DataFrame, database: str, replace: bool = False) -> tuple[str, str]:
+    """Build the raw and the bronze table of a landing listing in ``database``; returns their names.
+
+    Tables that are already there stay as they are. With ``replace`` the
+    database is dropped and built anew; one that also holds other tables is
+    refused, so nothing else gets lost. Both tables keep their files in folders
+    of their own, which dropping leaves alone.
+    """
+    raw, bronze_table = f"{database}.{RAW_TABLE}", f"{database}.{BRONZE_TABLE}"
+    if replace and spark.catalog.databaseExists(database):
+        others = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary} - {RAW_TABLE, BRONZE_TABLE}
+        if others:
+            raise ValueError(f"{database} also holds {', '.join(sorted(others))}; move them before replacing the database")
+        for name in (RAW_TABLE, BRONZE_TABLE):
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"DROP DATABASE `{database}` RESTRICT")
+    if not spark.catalog.tableExists(raw):
+        _publish_raw_table(spark, files, database)
+    if not spark.catalog.tableExists(bronze_table):
+        TB.build_bronze(spark, L.text_scan(files), f"`{database}`.`{BRONZE_TABLE}`", new_work_dir(spark, "bronze"))
+    return raw, bronze_table
+
+
 def build_bronze_table(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Number the raw table's lines in class order into a bronze table, once.
 
@@ -148,20 +182,26 @@ def build_bronze_table(spark: SparkSession, tables_dir: str, table: str | None =
     return TB.build_bronze(spark, text_scan(spark, tables_dir), name, location)
 
 
-def bronze_merge_new_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append ingested reviews with new texts to a copy of bronze, continuing its serials."""
-    target = new_work_dir(spark, "bronze-merge")
-    table = TB.copy_table(bronze(spark, tables_dir), target)
-    new = TB.merge_new_reviews(table, corpus_ingest(spark, tables_dir)).persist()
-    TB.append_to_table(new.drop("path"), target)
-    return new
+def bronze_merge_new_reviews(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Append ingested reviews with new texts to bronze, continuing its serials; returns the new rows.
+
+    ``table`` is the folder of an existing bronze table, which grows in place;
+    merging the same files again adds nothing. By default the job works on a copy.
+    """
+    target = table or new_work_dir(spark, "bronze-merge")
+    held = spark.read.parquet(target) if table else TB.copy_table(bronze(spark, tables_dir), target)
+    new = TB.merge_new_reviews(held, corpus_ingest(spark, tables_dir))
+    added = TB.copy_table(new, new_work_dir(spark, "bronze-added"))
+    TB.append_to_table(added.drop("path"), target)
+    return added
 
 
 def review_upsert_by_path(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Replay the landing listing in listed_at order, merging each batch into a path-keyed table.
 
     The listing is cut into ``batches`` consecutive listed_at ranges; after each
-    merge the state is written to a new folder, which cuts the lineage.
+    merge the state is written to a new folder, which cuts the lineage. Rows
+    without ``listed_at`` are merged first.
     """
     files = review_files(spark, tables_dir)
     work = new_work_dir(spark, "review-upsert")
@@ -178,6 +218,23 @@ def review_upsert_by_path(spark: SparkSession, tables_dir: str, batches: int = 4
             cond = cond & (F.unix_micros("listed_at") > lo)
         if hi is not None:
             cond = cond & (F.unix_micros("listed_at") <= hi)
+        if lo is None:
+            cond = cond | F.col("listed_at").isNull()
         merged = U.merge_state(state, files.filter(cond))
         state = U.save_state(merged, f"{prefix}_{i}", f"{work}/state_{i}", buckets)
     return U.current_reviews(state)
+
+
+def near_copy_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reviews that nearly copy another one, with one near copy each.
+
+    Templated spam shows up this way, and so do texts that would leak from a
+    training fold into the one that tests it.
+    """
+    reviews = _reviews_with_place(spark, tables_dir).select("path", "review", "hotel", "fold")
+    found = near_copies(reviews, "path", "review")
+    places = reviews.drop("review")
+    other = places.select(F.col("path").alias("match"), F.col("hotel").alias("other_hotel"), F.col("fold").alias("other_fold"))
+    return found.join(places, "path").join(other, "match").select(
+        "path", F.col("match").alias("match_path"), "similarity", (F.col("hotel") == F.col("other_hotel")).alias("same_hotel"),
+        (F.col("fold") == F.col("other_fold")).alias("same_fold"))

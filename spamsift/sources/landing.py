@@ -98,8 +98,8 @@ def review_file_quarantine(files: DataFrame) -> DataFrame:
 
     Reasons, in order: ``not_review_path``, ``length_mismatch`` (stored length
     differs from the UTF-8 byte length of the content), ``blank_content``.
-    Together with ``corpus_ingest`` every current path lands in exactly one
-    of the two outputs.
+    A file with a wrong length but some text is listed here, so that it can be
+    delivered again, and is ingested all the same.
     """
     current = current_file_versions(files)
     review = strip_final_line_break("content")

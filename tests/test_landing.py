@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
+from spamsift.plans import landing_jobs
 from spamsift.sources import landing as L
 from spamsift.sources import tables as TB
 from spamsift.sources import upsert as U
@@ -152,3 +155,38 @@ def test_upsert_is_order_independent(spark):
     rows = {r.path: r for r in one.collect()}
     assert POS_REAL not in rows
     assert rows[NEG_REAL].review == "Parking cost $35." and rows[NEG_REAL].n_versions == 3
+
+
+def test_rows_without_a_listing_time_are_merged(spark, scratch):
+    files = _listing(spark)
+    expected = U.current_reviews(U.merge_state(None, files)).select("path", "review", "n_versions")
+    unlisted = files.withColumn("listed_at", F.when(F.col("path") != NEG_FAKE, F.col("listed_at")))
+    unlisted.write.parquet(f"{scratch}/review_files.parquet")
+    found = landing_jobs.review_upsert_by_path(spark, scratch).select("path", "review", "n_versions")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_merging_into_a_named_table_twice_adds_nothing(spark, scratch, small_tables_dir):
+    table = f"{scratch}/bronze"
+    before = spark.read.parquet(f"{small_tables_dir}/bronze_reviews.parquet")
+    before.write.parquet(table)
+    added = landing_jobs.bronze_merge_new_reviews(spark, small_tables_dir, table)
+    assert added.count() > 0 and spark.read.parquet(table).count() == before.count() + added.count()
+    assert landing_jobs.bronze_merge_new_reviews(spark, small_tables_dir, table).count() == 0
+
+
+def test_database_is_built_once_and_replaced_on_request(spark):
+    files, database = _listing(spark), f"reviews_{uuid.uuid4().hex[:8]}"
+
+    def shown(names):
+        return [sorted(r.review for r in spark.table(name).collect()) for name in names]
+
+    raw, bronze = shown(landing_jobs.build_review_database(spark, files.where(F.col("path") == NEG_FAKE), database))
+    assert raw == bronze == ['Noisy, dark and "cosy".']
+    assert shown(landing_jobs.build_review_database(spark, files, database)) == [raw, bronze]
+    spark.sql(f"CREATE TABLE {database}.mine (id INT) USING parquet")
+    with pytest.raises(ValueError, match="mine"):
+        landing_jobs.build_review_database(spark, files, database, replace=True)
+    spark.sql(f"DROP TABLE {database}.mine")
+    raw, bronze = shown(landing_jobs.build_review_database(spark, files, database, replace=True))
+    assert raw == bronze == sorted(r.line for r in L.text_scan(files).collect())

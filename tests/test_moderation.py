@@ -118,3 +118,29 @@ def test_learning_curve_grows(spark, tables_dir):
     assert [r.train_percent for r in rows] == [10, 25, 50, 100]
     assert all(a.n_train < b.n_train and a.n_terms <= b.n_terms and a.n_test == b.n_test for a, b in zip(rows, rows[1:]))
     assert all(0 < r.majority_f1 < 1 and 0 < r.weighted_f1 <= 1 for r in rows) and rows[-1].weighted_f1 > rows[-1].majority_f1
+
+
+def test_reviews_whose_terms_weigh_nothing_have_no_contributions(spark):
+    docs = spark.createDataFrame([(1, ["room"]), (2, ["room", "dream"])], "sno long, terms array<string>")
+    run = spark.createDataFrame([("r", ["real", "fake"])], "run_id string, labels array<string>")
+    terms = spark.createDataFrame([("r", 0, "room", 0.0, 1.0), ("r", 1, "dream", 1.0, 2.0)],
+                                  "run_id string, term_index long, term string, idf double, coef double")
+    assert [tuple(r) for r in J.M.top_contributions(docs, "sno", "terms", run, terms).collect()] == [(2, 1, "dream", 2.0, "fake")]
+
+
+def test_scores_don_t_depend_on_the_size_of_run_blocks(spark, small_tables_dir, monkeypatch):
+    def scores():
+        return sorted((r.run_id, r.sno, round(r.margin, 9), r.predicted_label) for r in scoring_jobs.score_documents(spark, small_tables_dir).collect())
+
+    whole = scores()
+    monkeypatch.setattr(J.M, "RUN_BLOCK", 2)
+    assert scores() == whole
+
+
+def test_more_than_ten_thousand_runs(spark):
+    docs = spark.createDataFrame([(1, ["room"]), (2, []), (3, None)], "sno long, terms array<string>")
+    runs = spark.range(10_001).selectExpr("cast(id as string) as run_id", "cast(id as double) as intercept", "array('real', 'fake') as labels")
+    terms = spark.createDataFrame([("7", 0, "room", 1.0, 2.0)], "run_id string, term_index long, term string, idf double, coef double")
+    found = J.M.score_with_stored_models(docs, "sno", "terms", runs, terms)
+    assert found.where("margin = cast(run_id as double)").count() == 3 * 10_001 - 1
+    assert [r.margin for r in found.where("sno = 1 and run_id = '7'").collect()] == [9.0]
