@@ -88,8 +88,10 @@ def with_language(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``lang`` is one of the learned values and ``score`` its probability. Texts
     that are null or have no letter are ``und`` with score 0, and so is
     everything if ``known`` has nothing to learn from. The log-probabilities
-    are broadcast: 128 kB for each language.
+    are broadcast: 128 kB for each language. A column already called
+    ``language`` is replaced.
     """
+    docs = docs.drop("language")
     model = docs.sparkSession.sparkContext.broadcast(fit_languages(known))
     kind = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
     return (docs.select("*", F.lower("text").alias("language"))

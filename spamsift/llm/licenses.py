@@ -12,7 +12,20 @@ from spamsift.session import read_table
 
 #: Phrases that count wherever they stand in full: (label, words).
 PHRASES = [("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved")]
-#: Opening sentences and names of common licenses; most of one is enough.
+#: Names as they stand in most short notices, whatever the words around them; all of a name must be there.
+NAMES = [
+    ("agpl", "affero general public license"),
+    ("apache-2.0", "apache license 2 0"), ("apache-2.0", "apache license version 2 0"), ("apache-2.0", "apache 2 0"),
+    ("bsd", "bsd license"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("bsd", "2 clause bsd"), ("bsd", "3 clause bsd"),
+    ("cc-by-nc", "cc by nc 4 0"), ("cc-by-nc", "cc by nc 3 0"), ("cc-by-nc-nd", "cc by nc nd"), ("cc-by-nc-sa", "cc by nc sa"),
+    ("cc-by-nd", "cc by nd"), ("cc-by-sa", "cc by sa"),
+    ("gpl-2.0", "gnu general public license version 2"), ("gpl-2.0", "gnu general public license v2"), ("gpl-2.0", "gpl v2"),
+    ("gpl-3.0", "gnu general public license version 3"), ("gpl-3.0", "gnu general public license v3"), ("gpl-3.0", "gpl v3"),
+    ("lgpl", "lesser general public license"),
+    ("mit", "mit license"), ("mpl-2.0", "mozilla public license 2 0"), ("mpl-2.0", "mozilla public license version 2 0"),
+    ("public-domain", "released into the public domain"),
+]
+#: Opening sentences of common licenses; most of one is enough.
 NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
@@ -22,20 +35,11 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
             "public license as published by the free software foundation"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
             "documentation files"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
-    # Names as they stand in most short notices, whatever the words around them; all of a name must be there.
-    ("apache-2.0", "apache license 2 0"), ("apache-2.0", "apache license version 2 0"), ("apache-2.0", "apache 2 0"),
-    ("bsd", "bsd license"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("bsd", "2 clause bsd"), ("bsd", "3 clause bsd"),
-    ("cc-by-nc", "cc by nc 4 0"), ("cc-by-nc", "cc by nc 3 0"), ("cc-by-nc-nd", "cc by nc nd"), ("cc-by-nc-sa", "cc by nc sa"),
-    ("cc-by-nd", "cc by nd"), ("cc-by-sa", "cc by sa"),
-    ("gpl-3.0", "general public license version 3"), ("gpl-3.0", "general public license v3"), ("gpl-3.0", "gpl v3"),
-    ("mit", "mit license"), ("mpl-2.0", "mozilla public license 2 0"), ("mpl-2.0", "mozilla public license version 2 0"),
-    ("public-domain", "released into the public domain"),
 ]
 #: Diagonals this near are one notice with words put in or left out; share of its n-grams that must be found.
 NEAR, LEAST_SHARE = 3, 0.7
@@ -56,7 +60,7 @@ def _ngrams(words: Column) -> Column:
 
 def _templates(spark: SparkSession) -> DataFrame:
     """One row per template n-gram: three words, or two if the template has no more."""
-    quoted = ", ".join(f"({i}, '{label}', '{text}')" for i, (label, text) in enumerate(PHRASES + NOTICES))
+    quoted = ", ".join(f"({i}, '{label}', '{text}')" for i, (label, text) in enumerate(PHRASES + NAMES + NOTICES))
     grams = (spark.sql(f"SELECT * FROM VALUES {quoted} AS t(template, label, text)").withColumn("words", F.split("text", " "))
              .select("template", "label", F.greatest(F.size("words") - 2, F.lit(1)).alias("votes_needed"), F.size("words").alias("length"),
                      F.posexplode(_ngrams(F.col("words"))).alias("at", "gram")))
@@ -73,7 +77,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     broadcast. A match votes for its diagonal, the place where the template
     would begin. Neighbouring diagonals of a template are merged, and a place
     counts if enough of the template's n-grams were found there, each compared
-    word by word: all of a phrase (``base``), LEAST_SHARE of a notice.
+    word by word: all of a phrase (``base``) or name, LEAST_SHARE of a notice.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
     grams = (keyed.select("doc_id", "text_hash", F.posexplode(_ngrams(F.col("words"))).alias("pos", "gram"))
@@ -87,13 +91,13 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     diagonals = votes.groupBy(*key, *about, "diagonal").agg(
         F.count("*").alias("votes"), F.min("pos").alias("low"), F.max("pos").alias("high"))
     order = Window.partitionBy(*key).orderBy("diagonal")
-    base = F.col("template") < len(PHRASES)
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEAR, F.lit(True)) | base
+    base, exact = F.col("template") < len(PHRASES), F.col("template") < len(PHRASES + NAMES)
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEAR, F.lit(True)) | exact
     spans = (diagonals.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(order))
              .groupBy(*key, *about, "place").agg(F.sum("votes").alias("votes"), F.min("low").alias("low"), F.max("high").alias("high")))
     share = F.least(F.col("votes") / F.col("votes_needed"), F.lit(1.0))
     return (spans.withColumn("base", base).withColumn("share", share)
-            .where(F.col("share") >= F.when(F.col("base"), 1.0).otherwise(LEAST_SHARE))
+            .where(F.col("share") >= F.when(exact, 1.0).otherwise(LEAST_SHARE))
             .select("doc_id", "text_hash", "label", "base", F.col("low").alias("first_word"),
                     (F.col("high") + F.least("length", F.lit(3))).alias("end_word"), "share"))
 

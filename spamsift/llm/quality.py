@@ -85,9 +85,10 @@ def with_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) ->
 
     One task trains on at most ``max_rows`` labelled texts; scoring is one
     pass over ``docs`` with the weights broadcast (2 MB). Every row and column
-    is kept. Null and empty texts get the score of the intercept; without
+    is kept, but for one already called ``quality``. Null and empty texts get the score of the intercept; without
     labels everything scores 0.5.
     """
+    docs = docs.drop("quality")
     sample = labelled_sample(docs, labels, "quality", max_rows)
     rows = (sample.select("doc_id", F.col("text").cast("binary").alias("text"), "label").coalesce(1)
             .sortWithinPartitions(F.xxhash64("doc_id"), "text").mapInArrow(_train, "place long, weight double").collect())

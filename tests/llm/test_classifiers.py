@@ -73,3 +73,10 @@ def test_held_out_languages(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "lang")
     rows = document_languages(spark, tables_dir).where("held_out and lang_pred <> 'und'").join(docs, "doc_id").where("lang is not null").collect()
     assert rows and sum(r.lang_pred == r.lang for r in rows) >= 0.95 * len(rows)
+
+
+def test_scoring_again_replaces_the_column(spark):
+    docs = spark.createDataFrame([(1, "a plain sentence", "x", "y", "z")], "doc_id long, text string, quality string, toxicity string, language string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    scored = with_language(with_toxicity(with_quality(docs, labels), labels), docs.selectExpr("text", "'en' as lang"))
+    assert sorted(scored.columns) == sorted(docs.columns) and scored.first().language.lang == "en"

@@ -58,3 +58,14 @@ def test_usual_wordings_of_short_notices(spark):
     ]
     found = license_scan(spark.createDataFrame(rows, "doc_id long, text string, expected string")).collect()
     assert {r.doc_id: r.labels for r in found} == {i: labels for i, _, labels in rows}
+
+
+def test_related_licenses_are_told_apart(spark):
+    rows = [
+        (1, "Under the GNU Lesser General Public License, version 3", "gpl,lgpl"),
+        (2, "Under the GNU Affero General Public License version 3", "agpl,gpl"),
+        (3, "Licensed under the GNU General Public License, version 2.", "gpl,gpl-2.0"),
+        (4, "Licensed under the GNU General Public License.", "gpl"),
+    ]
+    found = license_scan(spark.createDataFrame(rows, "doc_id long, text string, expected string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {i: labels for i, _, labels in rows}
