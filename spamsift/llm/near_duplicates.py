@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.llm.components import connected_components, saved
-from spamsift.llm.words import WHITE_SPACE, hash_words, mix, shingles, text_bytes
-from spamsift.session import read_table
+from spamsift.llm.words import WHITE_SPACE, hash_words, mix, pieces, shingles, text_bytes
+from spamsift.operators.numbering import with_serial_number
+from spamsift.session import bounded_broadcast, read_table
 
 #: Hash functions of a signature; bands of ROWS of them propose candidates. At similarity 0.8 all
 #: BANDS of a pair differ with probability (1 - 0.8 ** ROWS) ** BANDS, about 3 in 100,000.
 HASHES, BANDS, ROWS = 128, 20, 4
 #: Lowest similarity, in percent, for which the bands propose practically all pairs.
 LOWEST = 80
+#: Largest number of document ids broadcast to fetch their texts; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 #: 64-bit words of a parity sketch.
 PARITY = 8
 _SIGNATURE = ["n_shingles", "bits_1", "bits_2", *(f"parity_{i}" for i in range(PARITY))]
@@ -88,7 +91,7 @@ def _profiles(shingle_words: int):
         return *digest, len(found), *bits, *parity_sketch(found), bands
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             words = hash_words(*text_bytes(batch.column("text")), WHITE_SPACE)
             rows = [profile(words.hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
             columns = [pa.array([row[i] for row in rows], kind) for i, (_, kind) in enumerate(fields)]
@@ -105,7 +108,7 @@ def _compare(shingle_words: int):
         return (shingles(words.hashes[a:b], shingle_words) for a, b in zip(words.first[:-1], words.first[1:]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             shared, either = [], []
             for one, other in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
                 shared.append(len(np.intersect1d(one, other, assume_unique=True)))
@@ -165,54 +168,59 @@ def group_rows(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss:
     confirmed on the full sets.
     """
     _check_threshold(percent)
-    key = docs.schema["doc_id"].dataType.simpleString()
+    kinds = ", ".join(f"{name} long" for name in ["set_high", "set_low", *_SIGNATURE]) + ", bands array<long>"
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    kinds = f"doc_id {key}, " + ", ".join(f"{name} long" for name in ["set_high", "set_low", *_SIGNATURE]) + ", bands array<long>"
-    profiles = saved(docs.mapInArrow(_profiles(shingle_words), kinds), "profiles")
-    classes = saved(profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_high", "set_low")
-                    .agg(F.min(F.struct("doc_id", *_SIGNATURE, "bands")).alias("it"))
-                    .select("set_high", "set_low", "it.*"), "classes")
-    entries = classes.select("doc_id", *_SIGNATURE, F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    entries = saved(entries.join(shared, "bucket"), "entries")
-    centres = entries.where("doc_id = centre")
+    profiles = saved(docs.mapInArrow(_profiles(shingle_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {kinds}"), "profiles")
+    classes = (profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_high", "set_low")
+               .agg(F.min(F.struct("doc_id", *_SIGNATURE, "bands")).alias("it")).select("set_high", "set_low", "it.*"))
+    # Numbers in the order of the ids are all that has to be shuffled from here on.
+    classes = with_serial_number(classes, [F.col("doc_id")], "class")
+    signatures = classes.select("class", *_SIGNATURE)
+    entries = classes.select("class", F.explode("bands").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.min("class").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    entries = saved(entries.join(shared.drop("n"), "bucket"), "entries")
     promising = _promising(percent, miss)
 
-    wanted = saved(entries.select("doc_id").distinct(), "wanted")
-    texts = saved(docs.join(wanted, "doc_id"), "texts")
-    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():  # repeated rows
-        texts = saved(texts.dropDuplicates(["doc_id"]), "texts")
-
     def compared(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
+        """Compare the full sets of the pairs ``(a, b)``."""
+        wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "doc_id"), "class"), "wanted")
+        texts = saved(docs.join(bounded_broadcast(wanted, MOST_BROADCAST), "doc_id").select("class", "text"), "texts")
+        if not texts.groupBy("class").count().where("count > 1").isEmpty():  # repeated rows
+            texts = saved(texts.dropDuplicates(["class"]), "texts")
         both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                 .select("a", "b", "text_a", "text_b"))
-        return saved(both.mapInArrow(_compare(shingle_words), f"a {key}, b {key}, shared long, either long"), "compared")
+        return saved(both.mapInArrow(_compare(shingle_words), "a long, b long, shared long, either long"), "compared")
 
     linked = 100 * F.col("shared") >= percent * F.col("either")
-    first = compared(entries.alias("x").join(centres.alias("y"), "bucket")
-                     .where((F.col("x.doc_id") != F.col("y.doc_id")) & promising))
+    to_centres = entries.where("class <> centre").select("class", "centre").distinct()
+    to_centres = (to_centres.join(signatures.alias("x"), "class").join(signatures.alias("y"), F.col("centre") == F.col("y.class"))
+                  .where(promising).select(F.col("x.class").alias("a"), F.col("centre").alias("b")))
+    first = compared(saved(to_centres, "pairs"))
     near = first.where(linked)
-    group = connected_components(near.select("a", "b")).withColumnRenamed("id", "doc_id")
-    distance = first.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("either")).alias("distance"))
-    entries = (entries.join(group, "doc_id", "left").join(distance, ["doc_id", "centre"], "left")
-               .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-               .withColumn("distance", F.when(F.col("doc_id") == F.col("centre"), 0.0).otherwise(F.col("distance"))))
+    group = connected_components(near.select("a", "b")).withColumnRenamed("id", "class")
+    distance = first.select(F.col("a").alias("class"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("either")).alias("distance"))
+    entries = entries.join(group, "class", "left").withColumn("component_id", F.coalesce("component_id", "class"))
     open_ = (entries.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-                                           F.min_by("component_id", "doc_id").alias("main")).where("low < high"))
-    entries = saved(entries.join(open_.select("bucket", "main"), "bucket"), "open")
+                                           F.min_by("component_id", "class").alias("main")).where("low < high"))
+    entries = saved(entries.join(open_.select("bucket", "main"), "bucket").join(distance, ["class", "centre"], "left")
+                    .withColumn("distance", F.when(F.col("class") == F.col("centre"), 0.0).otherwise(F.col("distance")))
+                    .join(signatures, "class"), "open")
     rest = entries.where("component_id <> main")
     if not rest.isEmpty():
         # Jaccard distance obeys the triangle inequality, so distances to the centre rule out most pairs exactly.
         apart = F.coalesce(F.abs(F.col("x.distance") - F.col("y.distance")) > 1 - percent / 100 + 1e-9, F.lit(False))
-        more = compared(rest.alias("x").join(entries.alias("y"), "bucket").where(
+        pairs = rest.alias("x").join(entries.alias("y"), "bucket").where(
             (F.col("x.component_id") != F.col("y.component_id")) & ~apart
-            & ((F.col("y.component_id") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))) & promising)).where(linked)
+            & ((F.col("y.component_id") == F.col("y.main")) | (F.col("x.class") < F.col("y.class"))) & promising)
+        pairs = saved(pairs.select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")).distinct(), "pairs")
+        more = compared(pairs).where(linked)
         if not more.isEmpty():
-            group = connected_components(near.union(more).select("a", "b")).withColumnRenamed("id", "doc_id")
-    group = classes.join(group, "doc_id", "left").select(
-        "set_high", "set_low", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return (profiles.join(group, ["set_high", "set_low"], "left")
+            group = connected_components(near.union(more).select("a", "b")).withColumnRenamed("id", "class")
+    # Classes without a link and the first of each component keep their own id.
+    moved = group.where("class <> component_id").join(classes.select(F.col("class").alias("component_id"), F.col("doc_id").alias("to")), "component_id")
+    group = classes.select("class", "doc_id", "set_high", "set_low").join(moved, "class", "left").select(
+        "set_high", "set_low", F.coalesce("to", "doc_id").alias("component_id"))
+    return (profiles.select("doc_id", "n_shingles", "set_high", "set_low").join(group, ["set_high", "set_low"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

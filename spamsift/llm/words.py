@@ -6,6 +6,7 @@ operator that compares word sequences shares these definitions of a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +57,13 @@ class _Powers:
         return cls.up, cls.down
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows`` rows, so that what is computed for a piece takes little memory."""
+    for batch in batches:
+        for at in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(at, rows)
+
+
 class Words(NamedTuple):
     """Words of several texts in order; text i owns ``hashes[first[i]:first[i + 1]]``."""
 
