@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.llm.words import PUNCTUATION, lower_ascii
+from spamsift.llm.words import PUNCTUATION, lower_ascii, pieces
 from spamsift.session import read_table
 
 _NORMAL = lower_ascii(PUNCTUATION)
@@ -120,7 +120,7 @@ def _scan(items, window: int, last: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _matcher(items, window)
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for text, earlier in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist()):
                 words = normal_words(text)

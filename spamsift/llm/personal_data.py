@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.llm.labelled import fit_logistic, sigmoid
+from spamsift.llm.words import pieces
 from spamsift.session import read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -137,7 +138,7 @@ def _readable(column: pa.Array) -> Iterator[str]:
 
 def _count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
-    for batch in batches:
+    for batch in pieces(batches):
         for text in _readable(batch.column("text")):
             if text:
                 counts.update(seen for *_, seen in candidates(text, base_spans(text)))
@@ -185,7 +186,7 @@ def _find(weights: np.ndarray):
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = []
             for text in _readable(batch.column("text")):
                 found = base_spans(text) if text else []
@@ -224,7 +225,7 @@ def _masked(weights: np.ndarray):
         return "".join([*parts, text[at:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             spans = next(find(iter([batch.select(["text"])]))).column("spans").to_pylist()
             masked = pa.array([mask(*x) for x in zip(batch.column("text").to_pylist(), spans)], pa.string())
             yield pa.RecordBatch.from_arrays([masked if name == "text" else batch.column(name) for name in batch.schema.names],

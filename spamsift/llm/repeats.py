@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spamsift.llm.words import WHITE_SPACE, hash_words, text_bytes
+from spamsift.llm.words import WHITE_SPACE, hash_words, pieces, text_bytes
 
 
 class Segments(NamedTuple):
@@ -109,7 +109,7 @@ def _without_repeats(text: bytes | None, runs: list[tuple[int, int, int]]) -> by
 
 def _collapsed(copies: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             column = batch.column("text")
             words = hash_words(*text_bytes(column), WHITE_SPACE, lower=False)
             found = find_runs(words.hashes, words.first, copies, least)

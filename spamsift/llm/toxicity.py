@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from spamsift.llm.components import free_name
 from spamsift.llm.labelled import fit_logistic, fold, labelled_sample
-from spamsift.llm.words import PUNCTUATION, lower_ascii
+from spamsift.llm.words import PUNCTUATION, lower_ascii, pieces
 from spamsift.session import read_table
 
 #: Word lists in English, German, French and Spanish.
@@ -189,7 +189,7 @@ def _scorer(terms) -> Scorer:
 def _features(terms):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(terms)
-        for batch in batches:
+        for batch in pieces(batches):
             *rest, lowered = batch.columns
             found = [scorer.features(text) for text in lowered.to_pylist()]
             yield pa.RecordBatch.from_arrays([*rest, pa.array(found, pa.list_(pa.float64()))], batch.schema.names)
