@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,13 +110,17 @@ TERMS_COL, COUNTS_COL, TFIDF_COL, FEATURES_COL = "terms", "tf", "tfidf", "featur
 
 def fit_feature_stages(train: DataFrame, stop_words: list[str], lemmas: dict[str, str],
                        text_col: str = "review", vocab_size: int = DEFAULT_VOCAB_SIZE) -> FeatureStages:
-    """Fit text rules, vocabulary and IDF on training rows; add L2 normalization.
+    """Fit vocabulary and IDF on training rows, with text rules given as constants; see ``fit_stages``."""
+    return fit_stages(train, ReviewTermsTransformer.from_rules(stop_words, lemmas, text_col, TERMS_COL), vocab_size)
+
+
+def fit_stages(train: DataFrame, cleaner: Transformer, vocab_size: int = DEFAULT_VOCAB_SIZE) -> FeatureStages:
+    """Fit vocabulary and IDF on the terms that ``cleaner`` makes of training rows; add L2 normalization.
 
     When ``train`` already carries a ``terms`` column made by the same rules,
     the text stage is not run again during fitting; the caller keeps such terms
     in memory or on disk, as they are read twice.
     """
-    cleaner = ReviewTermsTransformer.from_rules(stop_words, lemmas, text_col, TERMS_COL)
     has_terms = TERMS_COL in train.columns
     terms = train.select(TERMS_COL) if has_terms else cleaner.transform(train).select(TERMS_COL).persist()
     try:

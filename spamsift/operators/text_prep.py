@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
 
-# Largest word table turned into a constant; full dictionaries of English have some 100,000 forms.
+# Largest word table turned into a constant, a few MB; full dictionaries of English have some 100,000 forms.
 MAX_STOP_WORDS_INLINE = 20_000
-MAX_LEMMAS_INLINE = 1_000_000
+MAX_LEMMAS_INLINE = 200_000
 
 
 def stop_word_set(stop_words: DataFrame) -> DataFrame:
@@ -55,13 +55,18 @@ def _bounded_collect(df: DataFrame, limit: int) -> list | None:
     return None if len(rows) > limit else rows
 
 
-def stop_words_list(stop_set: DataFrame, lang: str = "en", limit: int = MAX_STOP_WORDS_INLINE) -> list[str] | None:
-    rows = _bounded_collect(words_for(stop_set, lang), limit)
+def exact_dictionary(lemma_model: DataFrame) -> DataFrame:
+    """One lemma, the smallest, per form; forms and lemmas are taken as they are, rows with a null side are dropped."""
+    return lemma_model.dropna(subset=["form", "lemma"]).groupBy("form").agg(F.min("lemma").alias("lemma"))
+
+
+def stop_words_list(stop_set: DataFrame, lang: str = "en", limit: int | None = None) -> list[str] | None:
+    rows = _bounded_collect(words_for(stop_set, lang), MAX_STOP_WORDS_INLINE if limit is None else limit)
     return None if rows is None else sorted(r.word for r in rows)
 
 
-def lemma_map(dictionary: DataFrame, limit: int = MAX_LEMMAS_INLINE) -> dict[str, str] | None:
-    rows = _bounded_collect(dictionary.select("form", "lemma"), limit)
+def lemma_map(dictionary: DataFrame, limit: int | None = None) -> dict[str, str] | None:
+    rows = _bounded_collect(dictionary.select("form", "lemma"), MAX_LEMMAS_INLINE if limit is None else limit)
     return None if rows is None else {r.form: r.lemma for r in rows}
 
 
@@ -79,9 +84,8 @@ def _per_token(df: DataFrame, key: str, array_col: str, table: DataFrame, table_
                 .withColumn("_jk", join_key))
     table = table.withColumnRenamed(table_key, "_jk")
     joined = exploded.join(table, "_jk", "left")
-    if keep is not None:
-        joined = joined.filter(keep | F.col("_tok").isNull())
-    item = F.when(F.col("_tok").isNotNull(), F.struct(F.col("_pos"), value.alias("v")))
+    kept = F.col("_tok").isNotNull() if keep is None else F.col("_tok").isNotNull() & keep
+    item = F.when(kept, F.struct(F.col("_pos"), value.alias("v")))  # null items are not collected, but keep the row
     regrouped = joined.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_items"))
     rebuilt = regrouped.select(key, F.transform("_items", lambda s: s["v"]).alias(out))
     return base.drop(out).join(rebuilt, key)
@@ -123,12 +127,16 @@ class TextRules:
         self.dictionary = dictionary
         self.pattern = pattern
 
+    @classmethod
+    def resolved(cls, stop_set: DataFrame, dictionary: DataFrame, lang: str = "en",
+                 pattern: str = T.ASCII_CLEANUP_PATTERN) -> "TextRules":
+        """Rules from a ``stop_word_set`` and a dictionary with one lemma per form."""
+        return cls(stop_words_list(stop_set, lang), lemma_map(dictionary), stop_set, dictionary, pattern)
+
     @classmethod
     def from_tables(cls, stop_words: DataFrame, lemma_pairs: DataFrame, lang: str = "en",
                     pattern: str = T.ASCII_CLEANUP_PATTERN) -> "TextRules":
-        stop_set = stop_word_set(stop_words)
-        dictionary = resolve_lemma_dictionary(lemma_pairs)
-        return cls(stop_words_list(stop_set, lang), lemma_map(dictionary), stop_set, dictionary, pattern)
+        return cls.resolved(stop_word_set(stop_words), resolve_lemma_dictionary(lemma_pairs), lang, pattern)
 
     @property
     def inline(self) -> bool:
@@ -144,6 +152,19 @@ class TextRules:
         staged = lemmatize(staged, key, "_norm", self.dictionary, out)
         return staged.drop("_tokens", "_clean", "_norm")
 
+    def terms_without_key(self, df: DataFrame, text_col: str, out: str = "terms") -> DataFrame:
+        """As ``terms``, for rows that nothing tells apart: every different text is prepared once.
+
+        Equal texts may make up a large part of the rows; they meet their terms
+        in a join that adaptive execution splits.
+        """
+        if self.inline:
+            return self.terms(df, "", text_col, out)
+        digest = F.sha2(T.document(text_col), 256)
+        rows = df.drop(out).withColumn("_text_digest", digest)
+        texts = df.select(digest.alias("_text_digest"), F.col(text_col).alias("_text")).dropDuplicates(["_text_digest"])
+        return rows.join(self.terms(texts, "_text_digest", "_text", out).drop("_text"), "_text_digest").drop("_text_digest")
+
 
 def non_ascii(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spamsift.functions.text import explode_items
 from spamsift.operators import features as V
+from spamsift.operators.stages import terms_stage
 from spamsift.plans.common import bronze, bronze_terms, label_index, text_rules, training_rows, with_split
 from spamsift.session import bounded_broadcast, new_work_dir
 
@@ -66,8 +67,7 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str, size: int = V.DEFAULT_V
 
 
 def _fitted(spark: SparkSession, tables_dir: str) -> V.FeatureStages:
-    rules = text_rules(spark, tables_dir)
-    return V.fit_feature_stages(training_rows(spark, tables_dir), rules.stop_words, rules.lemmas)
+    return V.fit_stages(training_rows(spark, tables_dir), terms_stage(text_rules(spark, tables_dir)))
 
 
 def _fitted_on_terms(spark: SparkSession, tables_dir: str) -> tuple[V.FeatureStages, DataFrame]:
@@ -77,8 +77,8 @@ def _fitted_on_terms(spark: SparkSession, tables_dir: str) -> tuple[V.FeatureSta
     and applying (all rows) do not run the text chain twice.
     """
     rules = text_rules(spark, tables_dir)
-    terms = with_split(bronze_terms(spark, tables_dir)).select("sno", "split", "review", "terms").persist()
-    stages = V.fit_feature_stages(terms.filter(F.col("split") == "train"), rules.stop_words, rules.lemmas)
+    terms = with_split(rules.terms(bronze(spark, tables_dir), "sno", "review")).select("sno", "split", "terms").persist()
+    stages = V.fit_stages(terms.filter(F.col("split") == "train"), terms_stage(rules))
     return stages, terms
 
 
