@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
 from spamsift.operators import text_prep as TP
@@ -111,3 +114,12 @@ def test_full_size_dictionary(spark):
     df = spark.createDataFrame([(["form0", "form49999", "x", "été", "it's", "form0"],), ([],)], "t array<string>")
     got = [r.t for r in df.select(T.lemma_lookup("t", lemmas).alias("t")).collect()]
     assert got == [["form1", "form50000", "x", "être", "it", "form1"], []]
+
+
+def test_occurrences_of_a_long_text_take_one_sort(spark):
+    terms = [f"t{i % 3000:04}" for i in range(6000)]
+    began = time.monotonic()
+    rows = (spark.createDataFrame([(terms,)], "terms array<string>").select(F.explode(T.occurrences("terms")).alias("o"))
+            .groupBy("o.term").agg(F.count("*").alias("n"), F.count_if("o.first").alias("texts")).collect())
+    assert {r.term: (r.n, r.texts) for r in rows} == {term: (2, 1) for term in terms}
+    assert time.monotonic() - began < 20  # sorting anew for every term takes far longer
