@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spamsift.functions import text as T
 from spamsift.operators import text_prep as TP
+from spamsift.plans import text_jobs
 
 # Spark's default English stop-word list (the stop words the examples use).
 EN_STOP = ["the", "were", "we", "was", "i", "my", "not", "didn't", "a"]
@@ -123,3 +124,17 @@ def test_occurrences_of_a_long_text_take_one_sort(spark):
             .groupBy("o.term").agg(F.count("*").alias("n"), F.count_if("o.first").alias("texts")).collect())
     assert {r.term: (r.n, r.texts) for r in rows} == {term: (2, 1) for term in terms}
     assert time.monotonic() - began < 20  # sorting anew for every term takes far longer
+
+
+def test_top_terms_with_a_long_review(spark, scratch):
+    words = " ".join(f"w{i % 3000:04}" for i in range(6000))  # made up for the test
+    rows = [(1, f"{words} w0007 w0007", "negative", "fake", "mturk"), (2, "w0003 w0003 the", "positive", "real", "web")]
+    spark.createDataFrame(rows, "sno int, review string, reviewpolarity string, label string, source string").write.parquet(
+        f"{scratch}/bronze_reviews.parquet")
+    spark.createDataFrame([("the", "en")], "word string, lang string").write.parquet(f"{scratch}/stop_words.parquet")
+    spark.createDataFrame([("w0003", "w0002")], "form string, lemma string").write.parquet(f"{scratch}/lemma_pairs.parquet")
+    began = time.monotonic()
+    top = text_jobs.top_terms_by_label(spark, scratch, k=3).orderBy("label", "rank").collect()
+    assert [tuple(r) for r in top] == [("fake", 1, "w0002", 4, 1), ("fake", 2, "w0007", 4, 1), ("fake", 3, "w0000", 2, 1),
+                                       ("real", 1, "w0002", 2, 1)]
+    assert time.monotonic() - began < 30  # sorting anew for every term takes far longer
