@@ -8,7 +8,11 @@ the intercept plus the coefficient-weighted sum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections import defaultdict
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from spamsift.functions.text import explode_items
@@ -18,6 +22,8 @@ from spamsift.session import bounded_broadcast
 RUN_BLOCK = 1000
 # Largest number of rows of a table of runs or terms that is broadcast, some ten MB; larger ones are joined as the planner sees fit.
 MAX_BROADCAST_TERMS = 200_000
+# Largest number of weights, runs times terms, that become constants inside the plan; a model of a usual size has some 10,000.
+MAX_INLINE_WEIGHTS = 200_000
 
 
 def decode_index(labels: Column, index: Column) -> Column:
@@ -38,11 +44,72 @@ def distinct_model_terms(model_terms: DataFrame) -> DataFrame:
     return model_terms.dropDuplicates(["run_id", "term_index"])
 
 
+def _weight_rows(runs: DataFrame, model_terms: DataFrame) -> list[Row] | None:
+    """(run_id, term, idf, coef) of ``runs``, or None if there are too many for constants."""
+    own = distinct_model_terms(model_terms).where(F.col("term").isNotNull()).join(runs.select("run_id").distinct(), "run_id", "left_semi")
+    rows = own.select("run_id", "term", "idf", "coef").limit(MAX_INLINE_WEIGHTS + 1).collect()
+    return rows if len(rows) <= MAX_INLINE_WEIGHTS else None
+
+
+def _counted(docs: DataFrame, columns: list[str], terms_col: str, vocabulary: list[str]) -> DataFrame:
+    """``columns`` of every document, and ``_tf``: (place in ``vocabulary``, count) of each term that it holds."""
+    known = docs.select(*columns, F.array_compact(F.coalesce(F.col(terms_col), F.array().cast("array<string>"))).alias("_terms"))
+    counted = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="_terms", outputCol="_counts").transform(known)
+    raw = F.unwrap_udt(F.col("_counts"))
+    return counted.select(*columns, F.arrays_zip(raw["indices"].alias("i"), raw["values"].alias("n")).alias("_tf"))
+
+
+def _constant(value: list, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _score_in_place(docs: DataFrame, keys: list[str], terms_col: str, runs: list[Row], weights: list[Row]) -> DataFrame:
+    """(run_id, keys..., margin, _labels), computed within each document's row."""
+    vocabulary = sorted({w.term for w in weights})
+    place = {term: i for i, term in enumerate(vocabulary)}
+    size = max(len(vocabulary), 1)
+    dots, squares = (defaultdict(lambda: [0.0] * size) for _ in range(2))
+    for w in weights:
+        if w.idf is not None:
+            squares[w.run_id][place[w.term]] += w.idf * w.idf
+            dots[w.run_id][place[w.term]] += w.idf * w.coef if w.coef is not None else 0.0
+    table = _constant([{"run_id": r.run_id, "intercept": r.intercept, "labels": r.labels, "dot": dots[r.run_id], "sq": squares[r.run_id]}
+                       for r in runs], "array<struct<run_id:string,intercept:double,labels:array<string>,dot:array<double>,sq:array<double>>>")
+    run = F.get(table, F.col("_run"))
+    pairs = _counted(docs, keys, terms_col, vocabulary).withColumn("_run", F.explode(F.lit(list(range(len(runs)))).cast("array<int>")))
+    dot = F.aggregate("_tf", F.lit(0.0), lambda total, t: total + t["n"] * F.get(run["dot"], t["i"]))
+    norm = F.sqrt(F.aggregate("_tf", F.lit(0.0), lambda total, t: total + t["n"] * t["n"] * F.get(run["sq"], t["i"])))
+    sums = pairs.select(*keys, "_run", dot.alias("_dot"), norm.alias("_norm"))
+    margin = run["intercept"] + F.when(F.col("_norm") > 0, F.col("_dot") / F.col("_norm")).otherwise(F.lit(0.0))
+    return sums.select(run["run_id"].alias("run_id"), *keys, margin.alias("margin"), run["labels"].alias("_labels"))
+
+
 def score_with_stored_models(docs: DataFrame, key: str, terms_col: str,
                              fitted_models: DataFrame, model_terms: DataFrame,
                              carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """(run_id, key, carry..., margin, probability_1, prediction, predicted_label) for every run and document.
 
+    ``key`` must be unique. Models of a usual size become constants, and every
+    document is scored within its row, without a shuffle; see ``_score_by_join``
+    for larger ones.
+    """
+    keys = [key, *carry]
+    runs = fitted_models.select("run_id", "intercept", "labels").orderBy("run_id").limit(RUN_BLOCK + 1).collect()
+    weights = _weight_rows(fitted_models, model_terms) if len(runs) <= RUN_BLOCK else None
+    if weights is not None and len(runs) * len({w.term for w in weights}) <= MAX_INLINE_WEIGHTS:
+        scored = _score_in_place(docs, keys, terms_col, runs, weights)
+    else:
+        scored = _score_by_join(docs, key, terms_col, fitted_models, model_terms, keys)
+    scored = scored.withColumn("probability_1", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
+    scored = scored.withColumn("prediction", F.when(F.col("probability_1") > 0.5, 1.0).otherwise(0.0))
+    return scored.withColumn("predicted_label", decode_index(F.col("_labels"), F.col("prediction"))) \
+        .drop("_labels")
+
+
+def _score_by_join(docs: DataFrame, key: str, terms_col: str, fitted_models: DataFrame, model_terms: DataFrame,
+                   keys: list[str]) -> DataFrame:
+    """(run_id, keys..., margin, _labels) for any number of runs and terms.
+
     Plan: documents are hash-partitioned on ``key`` once (or keep a partitioning
     on ``key`` they already have). Term counts, the left join with the model
     terms, the per-run sums and the regrouping per document all reuse that
@@ -52,7 +119,7 @@ def score_with_stored_models(docs: DataFrame, key: str, terms_col: str,
     any of its terms, and meets the runs of the block there. So every run
     appears for every document, and neither the plan nor a row grows with the
     number of runs. A document without vocabulary terms scores from the
-    intercept alone. ``carry`` columns must depend on ``key`` only.
+    intercept alone. The other ``keys`` must depend on ``key`` only.
     """
     place = F.row_number().over(Window.orderBy("run_id")) - 1
     runs = fitted_models.select("run_id", "intercept", "labels").withColumn("_block", F.floor(place / RUN_BLOCK)).persist()
@@ -61,7 +128,6 @@ def score_with_stored_models(docs: DataFrame, key: str, terms_col: str,
     weights = distinct_model_terms(model_terms).select("run_id", "term", "idf", "coef")
     weights = bounded_broadcast(weights.join(runs.select("run_id", "_block"), "run_id"), MAX_BROADCAST_TERMS)
 
-    keys = [key, *carry]
     # The null behind the terms gives every document a row without a run, which goes to all blocks.
     gen = F.explode(F.concat(F.coalesce(F.col(terms_col), F.array()), F.array(F.lit(None).cast("string")))).alias("term")
     docs_p = docs.select(*keys, terms_col).repartition(key)
@@ -78,12 +144,8 @@ def score_with_stored_models(docs: DataFrame, key: str, terms_col: str,
     dot = F.coalesce(hit["dot"], F.lit(0.0))
     norm = F.sqrt(F.coalesce(hit["sq"], F.lit(0.0)))
     margin = F.col("_run.intercept") + F.when(norm > 0, dot / norm).otherwise(F.lit(0.0))
-    scored = pairs.select(F.col("_run.run_id").alias("run_id"), *keys, margin.alias("margin"),
-                          F.col("_run.labels").alias("_labels"))
-    scored = scored.withColumn("probability_1", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
-    scored = scored.withColumn("prediction", F.when(F.col("probability_1") > 0.5, 1.0).otherwise(0.0))
-    return scored.withColumn("predicted_label", decode_index(F.col("_labels"), F.col("prediction"))) \
-        .drop("_labels")
+    return pairs.select(F.col("_run.run_id").alias("run_id"), *keys, margin.alias("margin"),
+                        F.col("_run.labels").alias("_labels"))
 
 
 def top_contributions(docs: DataFrame, key: str, terms_col: str, run: DataFrame, model_terms: DataFrame,
