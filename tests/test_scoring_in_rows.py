@@ -35,7 +35,7 @@ def test_large_models_are_joined_with_the_same_scores(spark, monkeypatch):
     assert {k: v[0] for k, v in joined.items()} == pytest.approx({k: v[0] for k, v in within.items()})
 
 
-@pytest.mark.parametrize("job", [moderation_jobs.monitor_score_drift, scoring_jobs.hotel_fake_share, scoring_jobs.batch_score_reviews])
+@pytest.mark.parametrize("job", [moderation_jobs.monitor_score_drift, scoring_jobs.hotel_fake_share, scoring_jobs.batch_score_reviews, moderation_jobs.filter_spam_reviews])
 def test_whole_jobs_score_without_the_join(spark, small_tables_dir, monkeypatch, job):
     monkeypatch.delattr(M, "_score_by_join")
     assert job(spark, small_tables_dir).count() > 0
