@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spamsift.operators import stored_models as M
-from spamsift.plans import moderation_jobs, scoring_jobs
+from spamsift.plans import moderation_jobs, scoring_jobs, streaming_jobs
 
 
 def _plan(df) -> str:
@@ -35,7 +35,7 @@ def test_large_models_are_joined_with_the_same_scores(spark, monkeypatch):
     assert {k: v[0] for k, v in joined.items()} == pytest.approx({k: v[0] for k, v in within.items()})
 
 
-@pytest.mark.parametrize("job", [moderation_jobs.monitor_score_drift, scoring_jobs.hotel_fake_share, scoring_jobs.batch_score_reviews, moderation_jobs.filter_spam_reviews])
+@pytest.mark.parametrize("job", [moderation_jobs.monitor_score_drift, scoring_jobs.hotel_fake_share, scoring_jobs.batch_score_reviews, moderation_jobs.filter_spam_reviews, streaming_jobs.streaming_review_scoring])
 def test_whole_jobs_score_without_the_join(spark, small_tables_dir, monkeypatch, job):
     monkeypatch.delattr(M, "_score_by_join")
     assert job(spark, small_tables_dir).count() > 0
