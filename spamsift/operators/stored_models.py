@@ -154,8 +154,12 @@ def top_contributions(docs: DataFrame, key: str, terms_col: str, run: DataFrame,
 
     A contribution is the coefficient times the term's share of the unit-length
     document; all of them and the intercept add up to the margin. ``run`` holds
-    one row of fitted_models.
+    one row of fitted_models. A model of a usual size becomes a constant, and
+    the terms are ranked within each document's row.
     """
+    rows = _weight_rows(run, model_terms)
+    if rows is not None:
+        return _top_in_place(docs, key, terms_col, run.select("labels").first(), rows, k)
     weights = distinct_model_terms(model_terms).join(run.select("run_id", "labels"), "run_id").drop("run_id", "term_index")
     gen, _ = explode_items(terms_col, "term")
     counts = docs.select(key, terms_col).repartition(key).select(key, gen).groupBy(key, "term").agg(F.count("term").alias("tf"))
@@ -168,6 +172,27 @@ def top_contributions(docs: DataFrame, key: str, terms_col: str, run: DataFrame,
     return ranked.where(F.col("rank") <= k).select(key, "rank", "term", "contribution", towards.alias("towards"))
 
 
+def _top_in_place(docs: DataFrame, key: str, terms_col: str, run: Row | None, weights: list[Row], k: int) -> DataFrame:
+    """``top_contributions`` with the weights as a constant."""
+    own = defaultdict(list)
+    for w in weights:
+        own[w.term].append({"term": w.term, "idf": w.idf, "coef": w.coef})
+    vocabulary = sorted(own)
+    table = _constant([own[term] for term in vocabulary], "array<array<struct<term:string,idf:double,coef:double>>>")
+    values = F.flatten(F.transform("_tf", lambda t: F.transform(F.get(table, t["i"]), lambda w: F.struct(
+        w["term"].alias("term"), w["coef"].alias("coef"), (t["n"] * w["idf"]).alias("value")))))
+    known = _counted(docs, [key], terms_col, vocabulary).select(key, values.alias("_known"))
+    norm = F.sqrt(F.aggregate("_known", F.lit(0.0), lambda total, v: total + F.coalesce(v["value"] * v["value"], F.lit(0.0))))
+    known = known.select(key, "_known", norm.alias("_norm"))
+    moved = F.filter(F.transform("_known", lambda v: F.struct(
+        (-F.abs(v["coef"] * F.try_divide(v["value"], F.col("_norm")))).alias("order"), v["term"].alias("term"),
+        (v["coef"] * F.try_divide(v["value"], F.col("_norm"))).alias("contribution"))), lambda m: m["contribution"] != 0)
+    top = known.select(key, F.posexplode(F.slice(F.sort_array(moved), 1, k)).alias("_place", "_it"))
+    labels = F.lit(run.labels if run and run.labels else []).cast("array<string>")
+    return top.select(key, (F.col("_place") + 1).cast("int").alias("rank"), "_it.term", "_it.contribution",
+                      F.try_element_at(labels, F.when(F.col("_it.contribution") > 0, 2).otherwise(1)).alias("towards"))
+
+
 def top_terms_per_direction(model_terms: DataFrame, fitted_models: DataFrame, k: int = 10) -> DataFrame:
     """The k terms pushing each run most strongly towards each of its two labels."""
     mt = distinct_model_terms(model_terms).join(fitted_models.select("run_id", "labels"), "run_id")

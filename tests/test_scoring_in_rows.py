@@ -39,3 +39,7 @@ def test_large_models_are_joined_with_the_same_scores(spark, monkeypatch):
 def test_whole_jobs_score_without_the_join(spark, small_tables_dir, monkeypatch, job):
     monkeypatch.delattr(M, "_score_by_join")
     assert job(spark, small_tables_dir).count() > 0
+
+
+def test_explanations_rank_terms_within_the_row(spark, small_tables_dir):
+    assert "Window" not in _plan(moderation_jobs.explain_predictions(spark, small_tables_dir))
