@@ -6,7 +6,9 @@ import random
 import re
 from collections import defaultdict
 
-from spamsift.operators.near_copies import near_copies
+import numpy as np
+
+from spamsift.operators.near_copies import _rarest, near_copies
 from spamsift.plans import landing_jobs
 
 
@@ -58,3 +60,21 @@ def test_near_copies_of_the_given_reviews(spark, small_tables_dir):
     for r in found.values():
         assert abs(_similarity(reviews[r.path], reviews[r.match_path]) - r.similarity) < 1e-12
         assert r.same_fold or not r.same_hotel
+
+
+def test_sketches_never_rule_out_near_copies(spark):
+    rng = random.Random(7)
+    sets = {i: {rng.getrandbits(64) - 2 ** 63 for _ in range(rng.choice([1, 3, 40, 90]))} for i in range(20)}
+    sets |= {i + 20: set(sorted(own)[len(own) // 8:]) | {i} for i, own in sets.items()}
+    classes = spark.createDataFrame([(i, list(own)) for i, own in sets.items()], "digest long, own array<long>")
+    common = np.array(sorted(sets[3] | sets[4]), dtype=np.int64)
+    found = {r.digest: r for r in _rarest(classes, common, 80).collect()}
+    for a in sets:
+        assert found[a].n == len(sets[a]) and set(found[a].rarest) <= sets[a]
+        for b in sets:
+            bits = sum(((x ^ y) % 2 ** 64).bit_count() for x, y in ((found[a].s1, found[b].s1), (found[a].s2, found[b].s2)))
+            assert bits <= len(sets[a] ^ sets[b])
+            if a != b and _similarity(sets[a], sets[b]) >= 0.8:
+                assert set(found[a].rarest) & set(found[b].rarest)
+    unlike = [(a, b) for a in sets for b in sets if len(sets[a]) > 30 < len(sets[b]) and not sets[a] & sets[b]]
+    assert all(((found[a].s1 ^ found[b].s1) % 2 ** 64).bit_count() > 10 for a, b in unlike)  # few of these pairs leave the join
