@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spamsift.functions.split import split_label
 from spamsift.operators.numbering import with_serial_number
+from spamsift.session import spread
 
 
 def _rows():
@@ -56,3 +57,21 @@ def test_train_test_frames_are_disjoint_and_complete(spark):
         assert 0.75 < len(a) / 2000 < 0.85
     again, _ = train_test_frames(df.repartition(5))
     assert {r.sno for r in again.collect()} == {r.sno for r in train_test_frames(df)[0].collect()}
+
+
+def test_a_large_row_group_is_spread_over_all_cores(spark, scratch):
+    """One row group lies in one of a file's partitions, however many the file is cut into."""
+    spark.range(50_000).coalesce(1).write.parquet(f"{scratch}/rows")
+    small = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        table = spark.read.parquet(f"{scratch}/rows")
+        cores = spark.sparkContext.defaultParallelism
+        assert table.rdd.getNumPartitions() >= cores
+        sizes = [r["count"] for r in spread(table).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 50_000 and max(sizes) <= 2 * 50_000 / cores

@@ -138,3 +138,10 @@ def test_top_terms_with_a_long_review(spark, scratch):
     assert [tuple(r) for r in top] == [("fake", 1, "w0002", 4, 1), ("fake", 2, "w0007", 4, 1), ("fake", 3, "w0000", 2, 1),
                                        ("real", 1, "w0002", 2, 1)]
     assert time.monotonic() - began < 30  # sorting anew for every term takes far longer
+
+
+def test_cleaning_drops_what_the_patterns_drop_wherever_it_stands(spark):
+    texts = {"(wi-fi), ROOM\u0085 !! don't?": ["wifi", "room", "dont"], "a-" * 50_000: ["a" * 50_000], "... --": [], "Été b_1": ["t", "b_1"]}
+    for text, terms in texts.items():
+        assert _one(spark, T.clean_terms("t", [], {}), text) == terms
+        assert _one(spark, T.normalize(T.tokenize("t")), text) == terms
