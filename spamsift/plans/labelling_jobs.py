@@ -11,12 +11,14 @@ from spamsift.functions.text import strip_white_space
 from spamsift.operators import features as V
 from spamsift.operators import model as MD
 from spamsift.operators import stored_models as M
-from spamsift.operators.folds import HeldOut, held_out_folds
+from spamsift.operators.folds import HeldOut, held_out_folds, term_counts
 from spamsift.operators.numbering import with_serial_number
 from spamsift.operators.stages import terms_stage
 from spamsift.operators.text_prep import TextRules
 from spamsift.plans.common import fitted_models, model_terms, review_files, text_rules
+from spamsift.session import new_work_dir
 from spamsift.sources import landing as L
+from spamsift.sources.tables import copy_table
 
 
 def rank_by_label_doubt(reviews: DataFrame, rules: TextRules, vocab_size: int = V.DEFAULT_VOCAB_SIZE,
@@ -29,14 +31,16 @@ def rank_by_label_doubt(reviews: DataFrame, rules: TextRules, vocab_size: int =
     classifiers are regularized, as they would learn wrong labels by heart.
     """
     reviews = L.with_fold_and_hotel(reviews).select("path", "review", "label", "fold")
-    reviews = terms_stage(rules).transform(reviews).drop("review").checkpoint(eager=True)
+    terms = copy_table(terms_stage(rules).transform(reviews).drop("review"), new_work_dir(reviews.sparkSession, "fold-terms"))
+    folds = held_out_folds(terms, vocab_size)
+    reviews, vocabulary = term_counts(terms, folds)
 
     def supported(held: HeldOut) -> DataFrame:
         own = reviews.where(F.col("fold") == held.fold)
         if len(held.labels) < 2:
             return own.select("path", "label", F.lit(None).cast("double").alias("probability_given"))
         place = F.array_position(F.lit(held.labels), F.col("label"))
-        features = held.features(vocab_size)
+        features = held.features(vocab_size, vocabulary)
         train = reviews.where((F.col("fold") != held.fold) & F.col("label").isNotNull()) \
             .withColumn(MD.LABEL_INDEX_COL, (place - 1).cast("double"))
         model = LogisticRegression(featuresCol=V.FEATURES_COL, labelCol=MD.LABEL_INDEX_COL, maxIter=30, regParam=reg_param).fit(
@@ -45,8 +49,7 @@ def rank_by_label_doubt(reviews: DataFrame, rules: TextRules, vocab_size: int =
         return model.transform(features.transform(own)).select(
             "path", "label", F.when(F.col("label").isNotNull(), F.coalesce(share, F.lit(0.0))).alias("probability_given"))
 
-    folds = held_out_folds(reviews, vocab_size)
-    parts = MD.run_parallel([lambda k=k: supported(k) for k in folds])
+    parts = MD.run_parallel([lambda k=k: supported(k) for k in folds], MD.fits_at_once(max((held.n_train for held in folds), default=0)))
     ranked = reviews.select("path", "label", F.lit(None).cast("double").alias("probability_given")).limit(0)
     for part in parts:
         ranked = ranked.unionByName(part)
