@@ -77,3 +77,12 @@ def test_exact_dictionary(spark):
     rows = [("Ran", "run"), ("ran", "run"), ("ran", "rain"), ("ran", "run"), (None, "x"), ("y", None)]
     found = TP.exact_dictionary(spark.createDataFrame(rows, "form string, lemma string")).collect()
     assert sorted((r.form, r.lemma) for r in found) == [("Ran", "run"), ("ran", "rain")]
+
+
+def test_tables_of_a_usual_size_need_no_join(spark):
+    """A stage that keeps its word tables still prepares each text within its row."""
+    stops, lemmas = _word_tables(spark)
+    rules = TP.TextRules(None, None, TP.stop_word_set(stops), TP.exact_dictionary(lemmas))
+    texts = spark.createDataFrame([("The rooms",), ("The rooms",), (None,)], "review string")
+    found = rules.terms_without_key(texts, "review")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString() and found.count() == 3
