@@ -7,7 +7,7 @@ file is re-delivered or edited; the newest version of a path is current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spamsift.functions import paths as P
@@ -16,6 +16,16 @@ from spamsift.functions.text import has_text
 LANDING_COLUMNS = ["path", "content", "modification_time", "length", "listed_at"]
 
 
+def by_keys(files: DataFrame, *keys: str) -> GroupedData:
+    """Group rows that hold whole texts by ``keys``, the first of which is their path.
+
+    Spark sorts such rows to group them. They are dealt out by path first, so
+    they are sorted once, in parts that fit in memory, rather than in whole
+    input splits as well. Paths begin alike, so their hashes lead the order.
+    """
+    return files.repartition(keys[0]).groupBy(F.xxhash64(keys[0]).alias("_hash"), *keys)
+
+
 def current_file_versions(files: DataFrame) -> DataFrame:
     """One row per distinct path with its current version.
 
@@ -29,7 +39,7 @@ def current_file_versions(files: DataFrame) -> DataFrame:
     never become sort or grouping keys.
     """
     version = F.struct(F.col("modification_time"), F.md5(F.encode("content", "UTF-8")))
-    per_path = files.groupBy("path").agg(
+    per_path = by_keys(files, "path").agg(
         F.max(F.struct("modification_time", "listed_at", "content", "length")).alias("cur"),
         F.size(F.collect_set(version)).cast("bigint").alias("versions"),
         F.min("listed_at").alias("first_listed_at"),
@@ -60,9 +70,8 @@ def with_review_classes(df: DataFrame, path_col: str = "path") -> DataFrame:
 def dated_reviews(files: DataFrame) -> DataFrame:
     """The rows of ``corpus_ingest`` with the ``modification_time`` of their file version."""
     current = current_file_versions(files).select("path", "content", "modification_time")
-    reviews = (current.filter(P.is_review_path("path"))
-               .withColumn("review", strip_final_line_break("content"))
-               .filter(has_text("review")))
+    reviews = (current.filter(P.is_review_path("path") & has_text("content"))  # a final line break is white space, too
+               .withColumn("review", strip_final_line_break("content")))
     return with_review_classes(reviews).drop("content")
 
 
@@ -82,7 +91,7 @@ def review_history(files: DataFrame) -> DataFrame:
     the one before it and has no row of its own. Of several contents with one
     ``modification_time`` the greatest counts.
     """
-    versions = (files.where(P.is_review_path("path")).groupBy("path", "modification_time")
+    versions = (by_keys(files.where(P.is_review_path("path")), "path", "modification_time")
                 .agg(F.max("content").alias("content"))
                 .select("path", F.col("modification_time").alias("valid_from"), strip_final_line_break("content").alias("review")))
     in_time = Window.partitionBy("path").orderBy("valid_from")
@@ -134,7 +143,7 @@ def text_scan(files: DataFrame) -> DataFrame:
     only spaces stay, quotes and commas stay as written.
     """
     current = current_file_versions(files).select("path", "content")
-    current = current.filter(P.is_review_path("path")).filter(has_text(strip_final_line_break("content")))
+    current = current.filter(P.is_review_path("path") & has_text("content"))
     lines = current.select(
         "path", F.posexplode(F.split("content", "\r\n|\n|\r", -1)).alias("pos", "line"))
     lines = lines.filter(F.length("line") > 0)

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from spamsift.plans import bronze_jobs, landing_jobs, scoring_jobs, text_jobs
+from spamsift.plans.common import review_files
+from spamsift.sources.landing import review_history
 
 
 def _plan(df) -> str:
@@ -46,3 +50,19 @@ def test_serial_numbers_never_gather_rows_into_one_partition(spark, tables_dir):
     for i in singles:
         # The only single-partition exchange feeds the running sum over per-partition sizes.
         assert "HashAggregate" in lines[i + 1] and "_size" in lines[i + 1]
+
+
+def _sorts_before_dealing_out(plan: str) -> bool:
+    """Whether rows are sorted before they are dealt out by path."""
+    before = plan.split("Exchange hashpartitioning(path", 1)[1]
+    return "Sort" in before.split("Exchange")[0]
+
+
+@pytest.mark.parametrize("job", [landing_jobs.corpus_ingest, landing_jobs.text_scan, scoring_jobs.batch_scores])
+def test_texts_are_dealt_out_before_they_are_sorted(spark, tables_dir, job):
+    assert not _sorts_before_dealing_out(_plan(job(spark, tables_dir)))
+
+
+def test_file_versions_are_dealt_out_before_they_are_sorted(spark, tables_dir):
+    files = review_files(spark, tables_dir)
+    assert not _sorts_before_dealing_out(_plan(review_history(files)))
