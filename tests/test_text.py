@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import pytest
@@ -145,3 +146,11 @@ def test_cleaning_drops_what_the_patterns_drop_wherever_it_stands(spark):
     for text, terms in texts.items():
         assert _one(spark, T.clean_terms("t", [], {}), text) == terms
         assert _one(spark, T.normalize(T.tokenize("t")), text) == terms
+
+
+def test_trimming_takes_every_white_space_character_off_the_ends_only(spark):
+    space = "".join(chr(c) for c in range(0x3001) if re.fullmatch(r"[\s\u0085]", chr(c)) and not 0x1C <= c <= 0x1F)
+    row = spark.createDataFrame([(f"{space}a{space}b{space}", space, None)], "t string, blank string, none string").select(
+        *(T.strip_white_space(c).alias(c) for c in ("t", "blank", "none")))
+    assert tuple(row.first()) == (f"a{space}b", "", None)
+    assert "regexp" not in row._jdf.queryExecution().analyzed().toString()  # which would search the whole text
