@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -63,25 +66,40 @@ def _constant(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def _shares(dots: np.ndarray, squares: np.ndarray) -> Callable[[Column, Column], Column]:
+    """For each run, what a document's terms add to the margin, from the places of the terms and their counts.
+
+    ``dots`` and ``squares`` hold a row for each run and a weight for each place.
+    """
+    def shares(places: pa.Array, counts: pa.Array) -> pa.Array:
+        document = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
+        place, n = places.flatten().to_numpy(), counts.flatten().to_numpy()
+        found = np.zeros((len(places), len(dots)))
+        for i, (dot, square) in enumerate(zip(dots, squares)):
+            total = np.bincount(document, n * dot[place], len(places))
+            norm = np.sqrt(np.bincount(document, n * n * square[place], len(places)))
+            np.divide(total, norm, out=found[:, i], where=norm != 0)
+        return pa.ListArray.from_arrays(np.arange(len(places) + 1, dtype=np.int32) * len(dots), found.ravel())
+
+    return F.arrow_udf(shares, "array<double>")
+
+
 def _score_in_place(docs: DataFrame, keys: list[str], terms_col: str, runs: list[Row], weights: list[Row]) -> DataFrame:
     """(run_id, keys..., margin, _labels), computed within each document's row."""
     vocabulary = sorted({w.term for w in weights})
-    place = {term: i for i, term in enumerate(vocabulary)}
-    size = max(len(vocabulary), 1)
-    dots, squares = (defaultdict(lambda: [0.0] * size) for _ in range(2))
+    place, number = {term: i for i, term in enumerate(vocabulary)}, {r.run_id: i for i, r in enumerate(runs)}
+    dots, squares = np.zeros((2, len(runs), max(len(vocabulary), 1)))
     for w in weights:
         if w.idf is not None:
-            squares[w.run_id][place[w.term]] += w.idf * w.idf
-            dots[w.run_id][place[w.term]] += w.idf * w.coef if w.coef is not None else 0.0
-    table = _constant([{"run_id": r.run_id, "intercept": r.intercept, "labels": r.labels, "dot": dots[r.run_id], "sq": squares[r.run_id]}
-                       for r in runs], "array<struct<run_id:string,intercept:double,labels:array<string>,dot:array<double>,sq:array<double>>>")
+            squares[number[w.run_id], place[w.term]] += w.idf * w.idf
+            dots[number[w.run_id], place[w.term]] += w.idf * w.coef if w.coef is not None else 0.0
+    table = _constant([{"run_id": r.run_id, "intercept": r.intercept, "labels": r.labels} for r in runs],
+                      "array<struct<run_id:string,intercept:double,labels:array<string>>>")
     run = F.get(table, F.col("_run"))
-    pairs = _counted(docs, keys, terms_col, vocabulary).withColumn("_run", F.explode(F.lit(list(range(len(runs)))).cast("array<int>")))
-    dot = F.aggregate("_tf", F.lit(0.0), lambda total, t: total + t["n"] * F.get(run["dot"], t["i"]))
-    norm = F.sqrt(F.aggregate("_tf", F.lit(0.0), lambda total, t: total + t["n"] * t["n"] * F.get(run["sq"], t["i"])))
-    sums = pairs.select(*keys, "_run", dot.alias("_dot"), norm.alias("_norm"))
-    margin = run["intercept"] + F.when(F.col("_norm") > 0, F.col("_dot") / F.col("_norm")).otherwise(F.lit(0.0))
-    return sums.select(run["run_id"].alias("run_id"), *keys, margin.alias("margin"), run["labels"].alias("_labels"))
+    own = [number[r.run_id] for r in runs]  # rows of one run share their weights
+    shares = _shares(dots[own], squares[own])(F.col("_tf")["i"], F.col("_tf")["n"])
+    pairs = _counted(docs, keys, terms_col, vocabulary).select(*keys, F.posexplode(shares).alias("_run", "_share"))
+    return pairs.select(run["run_id"].alias("run_id"), *keys, (run["intercept"] + F.col("_share")).alias("margin"), run["labels"].alias("_labels"))
 
 
 def score_with_stored_models(docs: DataFrame, key: str, terms_col: str,

@@ -43,3 +43,14 @@ def test_whole_jobs_score_without_the_join(spark, small_tables_dir, monkeypatch,
 
 def test_explanations_rank_terms_within_the_row(spark, small_tables_dir):
     assert "Window" not in _plan(moderation_jobs.explain_predictions(spark, small_tables_dir))
+
+
+def test_all_runs_share_one_pass_over_a_document(spark):
+    docs = spark.createDataFrame([(1, ["room", "bed"]), (2, [])], "sno long, terms array<string>")
+    runs = spark.createDataFrame([("a", 0.5, ["real", "fake"]), ("a", 0.5, ["real", "fake"]), ("b", 1.0, None)],
+                                 "run_id string, intercept double, labels array<string>")
+    terms = spark.createDataFrame([("a", 0, "room", 1.0, 3.0), ("b", 0, "bed", 2.0, -1.0)], "run_id string, term_index long, term string, idf double, coef double")
+    scored = M.score_with_stored_models(docs, "sno", "terms", runs, terms)
+    assert sorted((r.run_id, r.sno, r.margin) for r in scored.collect()) == [
+        ("a", 1, 3.5), ("a", 1, 3.5), ("a", 2, 0.5), ("a", 2, 0.5), ("b", 1, 0.0), ("b", 2, 1.0)]
+    assert " aggregate(" not in _plan(scored)  # a sum for each run, term by term
