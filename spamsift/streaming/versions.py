@@ -18,8 +18,8 @@ from pyspark.sql import types as Ty
 
 from spamsift.functions import paths as P
 from spamsift.functions.text import has_text
-from spamsift.session import path_exists
-from spamsift.sources.landing import strip_final_line_break, with_review_classes
+from spamsift.session import open_partitions, path_exists
+from spamsift.sources.landing import by_keys, strip_final_line_break, with_review_classes
 
 LANDING_SCHEMA = Ty.StructType([
     Ty.StructField("path", Ty.StringType()),
@@ -61,8 +61,8 @@ def utc_day(ts: str) -> Column:
 
 def merged_versions(rows: DataFrame) -> DataFrame:
     """One row per (path, modification_time): the greatest content and the earliest listing."""
-    return rows.groupBy("path", "modification_time").agg(
-        F.max("content").alias("content"), F.min("first_listed_at").alias("first_listed_at"))
+    return by_keys(rows, "path", "modification_time").agg(
+        F.max("content").alias("content"), F.min("first_listed_at").alias("first_listed_at")).drop("_hash")
 
 
 def described(versions: DataFrame) -> DataFrame:
@@ -94,9 +94,10 @@ def read_state(spark: SparkSession, path: str, schema: Ty.StructType) -> DataFra
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").parquet(path))
+    with open_partitions(df.sparkSession):
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 VERSION_SCHEMA = Ty.StructType([

@@ -9,6 +9,7 @@ import pytest
 from spamsift.plans import bronze_jobs, landing_jobs, scoring_jobs, text_jobs
 from spamsift.plans.common import review_files
 from spamsift.sources.landing import review_history
+from spamsift.streaming.versions import merged_versions
 
 
 def _plan(df) -> str:
@@ -66,3 +67,8 @@ def test_texts_are_dealt_out_before_they_are_sorted(spark, tables_dir, job):
 def test_file_versions_are_dealt_out_before_they_are_sorted(spark, tables_dir):
     files = review_files(spark, tables_dir)
     assert not _sorts_before_dealing_out(_plan(review_history(files)))
+
+
+def test_streamed_versions_are_dealt_out_before_they_are_sorted(spark, tables_dir):
+    rows = review_files(spark, tables_dir).withColumnRenamed("listed_at", "first_listed_at")
+    assert not _sorts_before_dealing_out(_plan(merged_versions(rows)))
