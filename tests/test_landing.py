@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +191,13 @@ def test_database_is_built_once_and_replaced_on_request(spark):
     spark.sql(f"DROP TABLE {database}.mine")
     raw, bronze = shown(landing_jobs.build_review_database(spark, files, database, replace=True))
     assert raw == bronze == sorted(r.line for r in L.text_scan(files).collect())
+
+
+def test_review_lines_are_written_compressed_and_read_back(spark, scratch):
+    lines = [(f"The room was clean, line {i}", "positive", "web", "real" if i % 2 else "fake") for i in range(2000)]
+    df = spark.createDataFrame(lines, "line string, reviewpolarity string, source string, label string")
+    TB.write_review_lines(df, f"{scratch}/lines")
+    back = spark.read.text(f"{scratch}/lines")
+    assert sorted(tuple(r) for r in back.select("value", "reviewpolarity", "source", "label").collect()) == sorted(lines)
+    written = sum(p.stat().st_size for p in Path(f"{scratch}/lines").rglob("part-*"))
+    assert written < sum(len(line[0]) for line in lines) / 2
